@@ -96,6 +96,23 @@ def carry_last(df: DataFrame, keys: list[str], order: str, cols: list[str],
                   *[f"_in_{c}" for c in cols])
 
 
+def running_max_before(df: DataFrame, keys: list[str], order: str, col: str,
+                       out: str, ch: Chunking | None = None) -> DataFrame:
+    """Add ``out``: the maximum of ``col`` over the key's earlier rows."""
+    ch = ch or chunking(df, order)
+    d = df.withColumn(_CHUNK, ch.chunk(order))
+    local = (Window.partitionBy(*keys, _CHUNK).orderBy(order)
+             .rowsBetween(Window.unboundedPreceding, -1))
+    d = d.withColumn("_loc_max", F.max(col).over(local))
+    summary = d.groupBy(*keys, _CHUNK).agg(F.max(col).alias("_chk_max"))
+    before = (Window.partitionBy(*keys).orderBy(_CHUNK)
+              .rowsBetween(Window.unboundedPreceding, -1))
+    summary = summary.withColumn("_in_max", F.max("_chk_max").over(before))
+    d = _attach(d, summary, keys, ["_in_max"])
+    return (d.withColumn(out, F.greatest("_loc_max", "_in_max"))
+            .drop(_CHUNK, "_loc_max", "_in_max"))
+
+
 def dense_positions(df: DataFrame, order: str, out: str,
                     target_rows: int = 1 << 20) -> DataFrame:
     """Add ``out``: the 0-based position of each row in the whole table by
@@ -111,7 +128,7 @@ def dense_positions(df: DataFrame, order: str, out: str,
         return df.withColumn(out, F.lit(None).cast("long"))
     lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
     span = hi - lo + 1
-    width = max(1, -(-span * target_rows // n))
+    width = min(span, max(1, -(-span * target_rows // n)))
     bucket = F.expr(f"(`{order}` - ({lo}L)) div ({width}L)")
     d = df.withColumn("_bucket", bucket)
     sizes = d.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
