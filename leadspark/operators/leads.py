@@ -158,8 +158,7 @@ def patch_leads(patches: DataFrame, leads: DataFrame, users: DataFrame,
     owners = joins.small(users.select(F.col("id").alias("_oid")))
     p = with_actor(patches, users).withColumn("_errors", lead_field_errors("patch"))
     p = p.join(stored, F.col("lead_id") == F.col("_lid"), "left")
-    for f in FIELDS:
-        p = p.withColumn(f"_k_{f}", _kept(f))
+    p = p.withColumns({f"_k_{f}": _kept(f) for f in FIELDS})
     p = p.join(owners, F.col("_k_assigned_to") == F.col("_oid"), "left")
     gone = F.col("_lid").isNull()
     if deleted_at is not None:
@@ -171,13 +170,13 @@ def patch_leads(patches: DataFrame, leads: DataFrame, users: DataFrame,
                      F.when(gone, F.lit("not_found")))
     unknown_owner = F.col("_k_assigned_to").isNotNull() & F.col("_oid").isNull()
     is_agent = F.col("_arole") == F.lit("agent")
-    p = p.withColumn("_pre", pre).withColumn("_unknown_owner", unknown_owner)
+    p = p.withColumns({"_pre": pre, "_unknown_owner": unknown_owner})
     # Pass 1: owners set by earlier accepted patches.  Only non-agents can set
     # an owner, and their acceptance does not depend on order.
     p = p.withColumn("_owner_set", F.when(
         F.col("_pre").isNull() & ~is_agent & ~F.col("_unknown_owner"),
         F.col("_k_assigned_to")))
-    ch = scans.chunking(p, "seq")
+    ch = scans.chunking(patches, "seq")
     p = scans.carry_last(p, ["lead_id"], "seq", ["_owner_set"], False, "_prev", ch)
     p = p.withColumn("_owner_before", F.coalesce("_prev_owner_set", "_s_assigned_to"))
     forbidden = is_agent & ~F.col("_owner_before").eqNullSafe(F.col("actor_id"))
@@ -186,8 +185,7 @@ def patch_leads(patches: DataFrame, leads: DataFrame, users: DataFrame,
         F.when(F.col("_unknown_owner"), F.lit("unknown_owner")), F.lit("ok")))
     ok = F.col("outcome") == F.lit("ok")
     # Pass 2: carry every kept field over accepted patches.
-    for f in FIELDS:
-        p = p.withColumn(f"_ok_{f}", F.when(ok, F.col(f"_k_{f}")))
+    p = p.withColumns({f"_ok_{f}": F.when(ok, F.col(f"_k_{f}")) for f in FIELDS})
     p = scans.carry_last(p, ["lead_id"], "seq", ["_ok_status"], False, "_prev", ch)
     p = scans.carry_last(p, ["lead_id"], "seq", ["_ok_name", "_ok_status", "_ok_assigned_to"],
                          True, "_now", ch)

@@ -61,7 +61,7 @@ fold_windows = window_folder()
 
 def _pieces(df: DataFrame) -> DataFrame:
     """Add ``_piece``: the seq of the gap request that opens the row's piece."""
-    ch = scans.chunking(df, "seq")
+    ch = scans.chunking(df.select("seq"), "seq")
     d = df.withColumn("_tsu", F.unix_micros("ts"))
     d = scans.running_max_before(d, ["client"], "seq", "_tsu", "_prev_max", ch)
     gap = F.col("_prev_max").isNull() | (F.col("_tsu") >= F.col("_prev_max") + WINDOW_US)
@@ -76,13 +76,25 @@ def _throttle(df: DataFrame, limit: int) -> DataFrame:
     folder = window_folder(WINDOW_US)
 
     def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("seq")
-        flags, _, _ = folder(pdf["_tsu"].to_numpy(), limit)
+        # One call folds every piece of its bucket, each piece from a fresh
+        # window, in seq order.
+        pdf = pdf.sort_values(["client", "_piece", "seq"])
+        flags = np.zeros(len(pdf), dtype=bool)
+        ts = pdf["_tsu"].to_numpy()
+        keys = (pdf["client"].to_numpy(), pdf["_piece"].to_numpy())
+        start = 0
+        for i in range(1, len(pdf) + 1):
+            if i == len(pdf) or keys[0][i] != keys[0][start] or keys[1][i] != keys[1][start]:
+                flags[start:i], _, _ = folder(ts[start:i], limit)
+                start = i
         return pd.DataFrame({"seq": pdf["seq"].to_numpy(), "_throttled": flags})
 
     pieces = _pieces(df.select("seq", "client", "ts"))
-    folded = pieces.groupBy("client", "_piece").applyInPandas(
-        fold, "seq long, _throttled boolean")
+    buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
+    folded = (pieces.withColumn("_bucket", F.pmod(F.xxhash64("client", "_piece"),
+                                                  F.lit(buckets)))
+              .groupBy("_bucket").applyInPandas(
+                  fold, "seq long, _throttled boolean"))
     return df.join(folded, "seq", "left")
 
 

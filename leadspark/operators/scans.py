@@ -79,19 +79,16 @@ def carry_last(df: DataFrame, keys: list[str], order: str, cols: list[str],
     d = df.withColumn(_CHUNK, ch.chunk(order))
     local = (Window.partitionBy(*keys, _CHUNK).orderBy(order)
              .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1))
-    for c in cols:
-        d = d.withColumn(f"_loc_{c}", F.last(c, ignorenulls=True).over(local))
+    d = d.withColumns({f"_loc_{c}": F.last(c, ignorenulls=True).over(local) for c in cols})
     summary = d.groupBy(*keys, _CHUNK).agg(*[
         F.max_by(c, F.when(F.col(c).isNotNull(), F.col(order))).alias(f"_chk_{c}")
         for c in cols])
     before = (Window.partitionBy(*keys).orderBy(_CHUNK)
               .rowsBetween(Window.unboundedPreceding, -1))
-    for c in cols:
-        summary = summary.withColumn(
-            f"_in_{c}", F.last(f"_chk_{c}", ignorenulls=True).over(before))
+    summary = summary.withColumns({
+        f"_in_{c}": F.last(f"_chk_{c}", ignorenulls=True).over(before) for c in cols})
     d = _attach(d, summary, keys, [f"_in_{c}" for c in cols])
-    for c in cols:
-        d = d.withColumn(prefix + c, F.coalesce(f"_loc_{c}", f"_in_{c}"))
+    d = d.withColumns({prefix + c: F.coalesce(f"_loc_{c}", f"_in_{c}") for c in cols})
     return d.drop(_CHUNK, *[f"_loc_{c}" for c in cols],
                   *[f"_in_{c}" for c in cols])
 
