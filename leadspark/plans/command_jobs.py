@@ -16,6 +16,7 @@ from ..plans import batch, ingest
 from ..session import run_dir
 from ..sources import archive
 from ..sources import tables as src
+from ..streaming import jobs as stream_jobs
 from .queries import first_active
 
 
@@ -218,3 +219,20 @@ def lead_detail_view(spark, folder):
     lead_id = top["lead_id"] if top else ""
     viewer = first_active(spark, folder, "admin")
     return detail.lead_detail_view(t.leads, t.users, t.activity_logs, viewer, lead_id)
+
+
+def stream_intake(spark, folder):
+    return stream_jobs.stream_intake(spark, folder, run_dir(spark, "stream_intake"))
+
+
+def stream_changes(spark, folder):
+    return stream_jobs.stream_changes(spark, folder, run_dir(spark, "stream_changes"))
+
+
+def stream_sessions(spark, folder):
+    return stream_jobs.stream_sessions(spark, folder, run_dir(spark, "stream_sessions"))
+
+
+def stream_request_quota(spark, folder):
+    return stream_jobs.stream_request_quota(spark, folder,
+                                            run_dir(spark, "stream_request_quota"))
