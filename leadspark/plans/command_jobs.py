@@ -11,7 +11,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from ..operators import assignment, detail, leads, quota, reports, sessions, users
+from ..operators import (access, assignment, detail, leads, quota, reports, sessions,
+                         users)
 from ..plans import batch, ingest
 from ..session import run_dir
 from ..sources import archive
@@ -221,6 +222,14 @@ def lead_detail_view(spark, folder):
     return detail.lead_detail_view(t.leads, t.users, t.activity_logs, viewer, lead_id)
 
 
+def authorize_commands(spark, folder):
+    t = _t(spark, folder)
+    logs = {name: getattr(t, name) for name in ("lead_intake", "lead_patches",
+                                                 "lead_deletes", "user_intake",
+                                                 "user_patches", "session_events")}
+    return access.authorize_commands(t.users, logs)
+
+
 def stream_intake(spark, folder):
     return stream_jobs.stream_intake(spark, folder, run_dir(spark, "stream_intake"))
 
