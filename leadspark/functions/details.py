@@ -37,9 +37,10 @@ def object_map(details: Column) -> Column:
     return F.when(details.rlike(_OBJECT_TEXT), as_map)
 
 
-def parse_ok(details: Column) -> Column:
-    """NULL details count as ``{}``; other text must be one JSON object."""
-    return details.isNull() | object_map(details).isNotNull()
+def parse_ok(details: Column, m: Column) -> Column:
+    """NULL details count as ``{}``; other text must be one JSON object
+    (``m`` is its :func:`object_map`)."""
+    return details.isNull() | m.isNotNull()
 
 
 def value_text(v: Column) -> Column:
@@ -91,10 +92,10 @@ def _empty(m: Column) -> Column:
     return m.isNull() | (F.size(F.map_keys(m)) == 0)
 
 
-def summary(action: Column, details: Column) -> Column:
+def summary(action: Column, m: Column) -> Column:
     """Feed summary: ``from → to`` for status changes, else the first two
-    ``key: value`` pairs; ``—`` when empty or unparseable."""
-    m = object_map(details)
+    ``key: value`` pairs; ``—`` when empty or unparseable.  ``m`` is the
+    :func:`object_map` of the details, computed once per row by the caller."""
     pairs = F.transform(
         F.slice(sorted_entries(m), 1, 2),
         lambda e: F.concat(e["key"], F.lit(": "), _display_value(e["value"])))
@@ -105,10 +106,10 @@ def summary(action: Column, details: Column) -> Column:
             .otherwise(F.array_join(pairs, ", ")))
 
 
-def timeline(action: Column, details: Column) -> Column:
+def timeline(action: Column, m: Column) -> Column:
     """Timeline text: ``from → to`` for status changes, else the object as
-    JSON indented by two spaces; ``—`` when empty or unparseable."""
-    m = object_map(details)
+    JSON indented by two spaces; ``—`` when empty or unparseable.  ``m`` is
+    the :func:`object_map` of the details."""
     lines = F.transform(sorted_entries(m), lambda e: F.concat(
         F.lit("  "), _json_string(e["key"]), F.lit(": "), F.to_json(e["value"])))
     body = F.concat(F.lit("{\n"), F.array_join(lines, ",\n"), F.lit("\n}"))

@@ -62,12 +62,14 @@ def lead_timelines(logs: DataFrame, n: int = 20) -> DataFrame:
 
 
 def parse_details(logs: DataFrame) -> DataFrame:
-    d = F.col("details")
-    m = det.object_map(d)
-    ok = det.parse_ok(d)
+    # Parse once per row, then read every field from the parsed map.
+    parsed = logs.select("id", "action", "details",
+                         det.object_map(F.col("details")).alias("_m"))
+    m = F.col("_m")
+    ok = det.parse_ok(F.col("details"), m)
     fields = [F.when(ok, det.field(m, key)).alias(out)
               for key, out in det.PAYLOAD_FIELDS]
-    return logs.select("id", "action", ok.alias("parse_ok"), *fields)
+    return parsed.select("id", "action", ok.alias("parse_ok"), *fields)
 
 
 def _actor_names(users: DataFrame) -> DataFrame:
@@ -76,15 +78,17 @@ def _actor_names(users: DataFrame) -> DataFrame:
 
 
 def activity_report(logs: DataFrame, users: DataFrame) -> DataFrame:
-    j = logs.join(_actor_names(users), F.col("user_id") == F.col("_uid"), "left")
+    j = (logs.join(_actor_names(users), F.col("user_id") == F.col("_uid"), "left")
+         .select("id", "action", "_uname",
+                 det.object_map(F.col("details")).alias("_m")))
     actor = F.when(F.coalesce(F.col("_uname"), F.lit("")) == F.lit(""),
                    F.lit(display.DASH)).otherwise(F.col("_uname"))
     return j.select(
         "id",
         display.label(F.col("action"), display.ACTION_LABELS).alias("label"),
         actor.alias("actor"),
-        det.summary(F.col("action"), F.col("details")).alias("summary"),
-        det.timeline(F.col("action"), F.col("details")).alias("timeline"))
+        det.summary(F.col("action"), F.col("_m")).alias("summary"),
+        det.timeline(F.col("action"), F.col("_m")).alias("timeline"))
 
 
 def lead_report(leads: DataFrame, users: DataFrame) -> DataFrame:

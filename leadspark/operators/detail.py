@@ -32,7 +32,8 @@ def lead_detail_view(leads: DataFrame, users: DataFrame, logs: DataFrame,
                   display.label(F.col("action"), display.ACTION_LABELS).alias("label"),
                   F.when(F.coalesce(F.col("_uname"), F.lit("")) == F.lit(""),
                          F.lit(display.DASH)).otherwise(F.col("_uname")).alias("actor"),
-                  det.timeline(F.col("action"), F.col("details")).alias("timeline")))
+                  det.timeline(F.col("action"), det.object_map(F.col("details")))
+                  .alias("timeline")))
     ok = F.col("outcome") == F.lit("ok")
     return (look.join(ev, (F.col("lead_id") == F.col("_elid")) & ok, "left")
             .select("outcome", "rank", "event_id", "created_at", "label", "actor",
