@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions import ids, text
+from ..session import work_dir
 from . import assignment, joins, scans
 from .quality import lead_field_errors
 
@@ -67,6 +68,14 @@ def event(source: str, action: str, lead_id: Column, user_id: Column,
             F.col("seq")]
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its
+    lineage, so several outputs reuse it and a lost executor does not
+    recompute the whole plan."""
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def union_all(parts: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
@@ -89,7 +98,7 @@ def create_leads(intake: DataFrame, leads: DataFrame, users: DataFrame,
         "phone", "source", F.coalesce("status", F.lit("new")).alias("status"), "notes")
     assigned = assignment.assign(created, users, tracker).withColumn(
         "lead_id", ids.uuid_like("lead", F.col("seq")))
-    assigned = assigned.persist()
+    assigned = materialize(assigned)
 
     new_leads = assigned.select(
         F.col("lead_id").alias("id"), "name", "email", "phone", "source", "status",
@@ -189,7 +198,7 @@ def patch_leads(patches: DataFrame, leads: DataFrame, users: DataFrame,
     p = scans.carry_last(p, ["lead_id"], "seq", ["_ok_status"], False, "_prev", ch)
     p = scans.carry_last(p, ["lead_id"], "seq", ["_ok_name", "_ok_status", "_ok_assigned_to"],
                          True, "_now", ch)
-    p = p.persist()
+    p = materialize(p)
 
     after = {f: F.when(ok, F.coalesce(F.col(f"_now_ok_{f}"), F.col(f"_s_{f}")))
              for f in ("name", "status", "assigned_to")}
@@ -261,7 +270,8 @@ def delete_leads(deletes: DataFrame, leads: DataFrame, users: DataFrame,
     d = d.join(first, F.col("lead_id") == F.col("_flid"), "left")
     d = d.withColumn("outcome", F.coalesce(
         F.col("_pre"), F.when(F.col("seq") != F.col("_first"), F.lit("not_found")),
-        F.lit("deleted"))).persist()
+        F.lit("deleted")))
+    d = materialize(d)
     done = F.col("outcome") == F.lit("deleted")
     outcomes = d.select("seq", "outcome", "lead_id",
                         F.when(done, F.col("_lname")).alias("name"),

@@ -134,13 +134,13 @@ def stream_changes(spark: SparkSession, folder: str, root: str,
         rows = src.distinct_seq(batch)
         if max_seq is not None:
             rows = rows.where(F.col("seq") > F.lit(max_seq))
-        rows = rows.persist()
+        rows = lead_ops.materialize(rows)
         pat = rows.where(F.col("kind") == "patch").select(*patch_cols)
         dele = rows.where(F.col("kind") == "delete").select("seq", "ts", "actor_id", "lead_id")
         first = lead_ops.delete_leads(dele, current, users, t.activity_logs.limit(0),
                                       tracker).extra["deleted_at"]
         pr = lead_ops.patch_leads(pat, current, users, tracker, deleted_at=first)
-        patched = pr.leads.persist()
+        patched = lead_ops.materialize(pr.leads)
         dr = lead_ops.delete_leads(dele, patched, users, t.activity_logs.limit(0), pr.tracker)
         out = (pr.outcomes.select("seq", F.lit("patch").alias("kind"), "outcome", "lead_id")
                .unionByName(dr.outcomes.select("seq", F.lit("delete").alias("kind"),
@@ -166,8 +166,6 @@ def stream_changes(spark: SparkSession, folder: str, root: str,
         top = max_seq if top is None else (top if max_seq is None else max(top, max_seq))
         _write(spark.createDataFrame([(top,)], "max_seq long"), root,
                os.path.join("state", "progress"), batch_id)
-        rows.unpersist()
-        patched.unpersist()
 
     _run(stream, handle, root)
     return spark.read.parquet(os.path.join(root, "outcomes")).drop("batch_id")
