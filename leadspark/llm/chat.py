@@ -94,7 +94,7 @@ def format_chats(records: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS) -> D
     the formatted conversation; ``loss`` marks those to learn from.  Records
     of an unknown shape add no turn and are counted in ``n_unknown``.  Null
     roles and texts are empty; turns with equal numbers are ordered by role
-    and text; records without a ``conv_id`` form one conversation.
+    and text, turns without a number come last; records without a ``conv_id`` form one conversation.
     """
     turns = (records.select("conv_id", "turn", canonical_turns("record", layouts).alias("turns"))
              .select("conv_id", "turn", F.col("turns").isNull().alias("unknown"), F.posexplode_outer("turns")))
@@ -105,7 +105,8 @@ def format_chats(records: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS) -> D
     segments = F.array(part(F.concat(F.lit(OPEN), shown, F.lit("\n")), F.lit(False)),
                        part(escape(F.coalesce(F.col("col.text"), F.lit(""))), role == "assistant"),
                        part(F.lit(CLOSE), F.lit(False)))
-    ordered = F.sort_array(F.collect_list(F.when(~F.col("unknown"), F.struct("turn", "pos", segments.alias("segments")))))
+    ordered = F.sort_array(F.collect_list(F.when(~F.col("unknown"), F.struct(
+        F.col("turn").isNull(), "turn", "pos", segments.alias("segments")))))
     return turns.groupBy("conv_id").agg(F.flatten(F.transform(ordered, lambda t: t["segments"])).alias("segments"),
                                         F.count_if("unknown").alias("n_unknown"))
 
