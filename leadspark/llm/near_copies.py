@@ -1,10 +1,10 @@
 """Near-duplicate documents from bottom-k sketches.
 
 One hash function orders all word shingles, and a document's sketch keeps its
-smallest values.  Similar documents share most of their sketch, so two that
-are similar meet in the inverted list of one of their rarer sketch values.
-Documents that meet form a candidate group.  Within it, sketches of unions
-estimate the similarity, and the full shingle sets confirm it.
+smallest values.  Similar documents share most of their sketch, so they overlap
+in many inverted lists of neighbouring sketch values.  The sketch of the union
+estimates their similarity; documents linked by it form a candidate group, in
+which the full shingle sets confirm or refute every link.
 """
 
 from __future__ import annotations
@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 from .common import blocks, hash_words, long, read, split_words, stored, window_hashes
 from .components import components
 
-#: Values in a sketch.  Documents at a similarity of 0.8 share 51 of 64 on
-#: average; fewer than half are shared with a probability below 1e-7.
+#: Values in a sketch.
 SKETCH = 64
+#: How far an estimate may fall short: five standard deviations at a similarity of 0.8.
+MARGIN = 0.25
 #: Shingles that one task compares at a time; larger candidate groups are divided.
 GROUP_SHINGLES = 4_000_000
 
@@ -66,29 +67,44 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
         sketch, "doc_id long, n_shingles long, digest string, sketch array<long>")
 
 
-def candidate_groups(sketched: DataFrame) -> DataFrame:
+def candidate_groups(sketched: DataFrame, percent: int) -> DataFrame:
     """``node`` and ``root`` of documents that may have a similar partner.
 
-    Similar documents share at least half of their sketch values.  Whatever
-    the order of the values, they then meet in the first half of it, so lists
-    are built from each sketch's rarer half only.  Values in a single
-    document come first in that order and need no list at all.
+    Inverted lists hold the documents in which two values are neighbours in
+    the sketch.  Of 64 values of a union, c missing on one side leave at least
+    63 - 2c such neighbours in common, so similar documents overlap in many
+    lists.  Each list links its documents to its first and last one only; a
+    link counts from two lists on, if the sketches then look similar enough.
     """
-    values = sketched.select("doc_id", F.size("sketch").alias("kept"), F.explode("sketch").alias("value"))
-    common = values.groupBy("value").agg(F.count("*").alias("n")).where("n > 1")
-    rarest = F.sort_array(F.collect_list(F.struct("n", "value")))
-    found = (values.join(common, "value").groupBy("doc_id", "kept").agg(rarest.alias("found"))
-             .withColumn("spare", F.size("found") - F.ceil(F.col("kept") / 2) + 1).where("spare > 0")
-             .select("doc_id", F.explode(F.slice("found", F.lit(1), F.col("spare").cast("int"))["value"]).alias("value")))
-    found = stored(found, "sketch-lists")
-    first = found.groupBy("value").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    return components(found.join(first, "value").select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
+    neighbours = F.transform(F.sequence(F.lit(0), F.size("sketch") - 2),
+                             lambda at: F.xxhash64(F.get("sketch", at), F.get("sketch", at + 1)))
+    values = sketched.where(F.size("sketch") > 1).select("doc_id", F.explode(neighbours).alias("value"))
+    ends = values.groupBy("value").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    pairs = (values.join(ends, "value").select("doc_id", F.explode(F.array("first", "last")).alias("other"))
+             .where("doc_id <> other").select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b"))
+             .groupBy("a", "b").agg(F.count("*").alias("n")).where("n > 1"))
+
+    @F.pandas_udf("double")
+    def similarity(a: pd.Series, b: pd.Series) -> pd.Series:
+        return pd.Series(union_estimates(padded(a), padded(b)))
+
+    side = lambda name: sketched.select(F.col("doc_id").alias(name), F.col("sketch").alias(f"of_{name}"))
+    return components(pairs.join(side("a"), "a").join(side("b"), "b")
+                      .where(similarity("of_a", "of_b") >= percent / 100 - MARGIN).select("a", "b"))
+
+
+def padded(sets) -> np.ndarray:
+    """Sketches as rows of equal length, filled up with the largest value."""
+    rows = np.full((len(sets), SKETCH), np.iinfo(np.int64).max)
+    for k, s in enumerate(sets):
+        rows[k, :min(SKETCH, len(s))] = s[:SKETCH]
+    return rows
 
 
 def union_estimates(one: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Similarity of one sketch to each row of others, read off the sketch of the union.
+    """Similarity of one padded sketch, or of each row, to the same row of others.
 
-    Short sketches are padded with the largest value.
+    It is the share of the union's own sketch that both sides hold.
     """
     both = np.sort(np.concatenate([np.broadcast_to(one, others.shape), others], axis=1), axis=1)
     shared = np.concatenate([both[:, 1:] == both[:, :-1], np.zeros((len(both), 1), bool)], axis=1)
@@ -106,9 +122,7 @@ def link_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     compared again, so a group of n near copies takes about n comparisons.
     """
     count, size = len(sets), np.array([len(s) for s in sets])
-    sketch = np.full((count, SKETCH), np.iinfo(np.int64).max)
-    for k, s in enumerate(sets):
-        sketch[k, :min(SKETCH, len(s))] = s[:SKETCH]
+    sketch = padded(sets)
     kept = np.minimum(size, SKETCH)
     values, codes = np.unique(sketch, return_inverse=True)
     codes = codes.reshape(sketch.shape)
@@ -138,7 +152,7 @@ def link_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
             at = np.arange(ends[-1]) + np.repeat(starts[own] - ends + length, length)
             overlap = np.bincount(order[at], minlength=len(members))
             near = members[(overlap * 2 >= np.minimum(kept[members], kept[one])) & open_[members]]
-            near = near[union_estimates(sketch[one], sketch[near]) >= percent / 100 - 0.35] if len(near) else near
+            near = near[union_estimates(sketch[one], sketch[near]) >= percent / 100 - MARGIN] if len(near) else near
             for other in near.tolist():
                 shared = len(np.intersect1d(sets[one], sets[other], assume_unique=True))
                 if 100 * shared >= percent * (size[one] + size[other] - shared):
@@ -222,7 +236,7 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     known = described.where("digest is not null and doc_id is not null")
     first = known.groupBy("digest").agg(F.min("doc_id").alias("first"))
     distinct = known.join(first.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    candidates = candidate_groups(distinct)
+    candidates = candidate_groups(distinct, percent)
     groups = candidates.union(candidates.select("root", "root").distinct()).toDF("doc_id", "grp").join(
         distinct.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles")), "doc_id")
     roots = components(confirmed_links(docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text"),

@@ -13,11 +13,33 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StructField, StructType
 
-from .common import BLANKS, blocks, hash_words, long, read, split_words, window_hashes
+from .common import BLANKS, BLOCK_BYTES, blocks, hash_words, long, read, split_words, window_hashes
+
+
+def squeezed(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``text`` compressed, so that joins move half as many bytes."""
+    schema = StructType([f if f.name != "text" else StructField("text", BinaryType()) for f in docs.schema])
+
+    def squeeze(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        press = zstandard.ZstdCompressor(level=1)
+        for block in blocks(batches, "text"):
+            texts = [None if t is None else press.compress(t.encode()) for t in block.column("text").to_pylist()]
+            yield block.set_column(block.schema.names.index("text"), "text", pa.array(texts, pa.binary()))
+
+    return docs.mapInArrow(squeeze, schema)
+
+
+def texts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of a squeezed table with their texts restored."""
+    press = zstandard.ZstdDecompressor()
+    for block in blocks(batches, "text", BLOCK_BYTES // 3):
+        texts = [None if t is None else press.decompress(t) for t in block.column("text").to_pylist()]
+        yield block.set_column(block.schema.names.index("text"), "text", pa.array(texts, pa.binary()).cast(pa.string()))
 
 
 def levels(length: int, start: int) -> list[int]:
@@ -84,7 +106,7 @@ def _windows(docs: DataFrame, shorter: int | None, length: int, final: int) -> D
     window of the level before, listed in the column ``windows``.
     """
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, "text"):
+        for block in blocks(batches, "text") if shorter is None else texts_of(batches):
             words, bounds = split_words(block.column("text"))
             hashes = hash_words(words)
             if shorter is None:
@@ -117,7 +139,8 @@ def repeated_windows(docs: DataFrame, length: int = 50, start: int = 25) -> Data
         if size == length:
             hit = hit.where("doc_id > first")
         lists = hit.groupBy("doc_id").agg(F.collect_list("window").alias("windows"))
-        found, shorter = docs.join(lists, "doc_id"), size
+        if size < length:
+            found, shorter = squeezed(docs).join(lists, "doc_id"), size
     return lists
 
 
@@ -135,7 +158,7 @@ def remove_passages(docs: DataFrame, length: int = 50, start: int = 25) -> DataF
     schema = StructType([*docs.schema.fields]).add("n_words", "long").add("n_removed", "long")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, "text"):
+        for block in texts_of(batches):
             texts = block.column("text")
             words, bounds = split_words(texts)
             count = np.diff(bounds)
@@ -153,7 +176,7 @@ def remove_passages(docs: DataFrame, length: int = 50, start: int = 25) -> DataF
             columns |= {"text": kept, "n_words": pa.array(count, pa.int64()), "n_removed": pa.array(removed)}
             yield pa.RecordBatch.from_arrays([columns[f.name] for f in schema], schema.names)
 
-    return docs.join(repeated_windows(docs, length, start), "doc_id", "left").select(
+    return squeezed(docs).join(repeated_windows(docs, length, start), "doc_id", "left").select(
         *docs.columns, "windows").mapInArrow(cut, schema)
 
 
