@@ -27,14 +27,20 @@ PAYLOAD_FIELDS = [
     ("role", "role"),
 ]
 
-_OBJECT_TEXT = "^[\\s]*\\{[\\s\\S]*\\}[\\s]*\\z"
+# A key that no payload uses; it shows whether the text closed its wrapper.
+_END = "end of details"
 
 
 def object_map(details: Column) -> Column:
     """``map<string, variant>`` of a JSON object text; NULL when the text is
-    not exactly one JSON object (or is NULL)."""
-    as_map = F.try_parse_json(details).try_cast("map<string,variant>")
-    return F.when(details.rlike(_OBJECT_TEXT), as_map)
+    not exactly one JSON object (or is NULL).
+
+    The text is parsed as one value inside a wrapper.  Text that closes the
+    wrapper early, such as two objects in a row, loses the wrapper's last key.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit('{"v":'), details, F.lit(f',"{_END}":1}}')))
+    whole = F.try_variant_get(wrapped, f"$['{_END}']", "int") == 1
+    return F.when(whole, F.try_variant_get(wrapped, "$.v", "map<string,variant>"))
 
 
 def parse_ok(details: Column, m: Column) -> Column:

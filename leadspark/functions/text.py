@@ -83,24 +83,24 @@ def like_pattern(term: str) -> str:
 
     ``%`` and ``_`` stay wildcards and a backslash makes the next character
     plain.  Spark rejects a backslash before an ordinary character, so such
-    backslashes are dropped (the character is plain anyway).  A trailing
-    backslash stands for itself.
+    backslashes are dropped (the character is plain anyway).  The wildcard
+    after the term belongs to the pattern, so a trailing backslash makes it a
+    plain percent sign.
     """
+    term = f"%{term}%"
     out = []
     i = 0
     while i < len(term):
         ch = term[i]
         if ch == "\\":
-            if i + 1 < len(term):
-                nxt = term[i + 1]
-                out.append("\\" + nxt if nxt in "%_\\" else nxt)
-                i += 2
-                continue
-            out.append("\\\\")
+            nxt = term[i + 1]
+            out.append("\\" + nxt if nxt in "%_\\" else nxt)
+            i += 2
+            continue
         else:
             out.append(ch)
         i += 1
-    return "%" + "".join(out) + "%"
+    return "".join(out)
 
 
 def contains_like(c: Column, term: str) -> Column:

@@ -15,14 +15,13 @@ from pyspark.sql import functions as F
 
 from ..functions import details as det
 from ..functions import display
-from . import joins
 from .search import check_page, take_page
 
 ACTIVITY_COLS = ["id", "lead_id", "user_id", "action", "details", "created_at"]
 
 
 def enrich_activity(logs: DataFrame, users: DataFrame, leads: DataFrame) -> DataFrame:
-    u = joins.small(users.select(F.col("id").alias("_uid"),
+    u = (users.select(F.col("id").alias("_uid"),
                                  F.col("name").alias("user_name"),
                                  F.col("role").alias("user_role")))
     ld = leads.select(F.col("id").alias("_lid"), F.col("name").alias("lead_name"))
@@ -39,7 +38,7 @@ def activity_feed(logs: DataFrame, users: DataFrame, leads: DataFrame,
     rows = logs if lead_id is None else logs.where(F.col("lead_id") == F.lit(lead_id))
     order = [F.col("created_at").desc_nulls_first(), F.col("id").asc()]
     paged = take_page(rows.select(*ACTIVITY_COLS), order, page, limit)
-    u = joins.small(users.select(F.col("id").alias("_uid"),
+    u = (users.select(F.col("id").alias("_uid"),
                                  F.col("name").alias("user_name"),
                                  F.col("role").alias("user_role")))
     ld = leads.select(F.col("id").alias("_lid"), F.col("name").alias("lead_name"))
@@ -73,7 +72,7 @@ def parse_details(logs: DataFrame) -> DataFrame:
 
 
 def _actor_names(users: DataFrame) -> DataFrame:
-    return joins.small(users.select(F.col("id").alias("_uid"),
+    return (users.select(F.col("id").alias("_uid"),
                                     F.col("name").alias("_uname")))
 
 

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import schemas
-from . import joins, scans
+from . import scans
 
 EPOCH = "1970-01-01 00:00:00"
 BAND_BINS = 4096
@@ -65,14 +65,11 @@ def assign(requests: DataFrame, users: DataFrame, tracker: DataFrame) -> DataFra
                 .withColumn("agent_name", F.lit(None).cast("string"))
                 .withColumn("agent_email", F.lit(None).cast("string"))
                 .withColumn("load_after", F.lit(None).cast("int")))
-    if n_agents > joins.BROADCAST_ROWS:
-        raise ValueError("too many active agents to assign by broadcast")
     # Agents picked earlier in a running stream carry last_assigned_seq and
     # are newer than every stored timestamp.
     rank_order = [F.desc("c0"), F.col("last_assigned_seq").isNotNull().asc(),
                   F.asc("last_assigned_seq"), F.asc("t0"), F.asc("agent_id")]
-    # The staff table is bounded (checked above), so these windows run over
-    # at most BROADCAST_ROWS agent rows.
+    # These windows order the staff only, never the leads.
     ranked = agents.withColumn("rank", F.row_number().over(Window.orderBy(*rank_order)) - 1)
     bands = (agents.groupBy(F.col("c0").alias("v")).agg(F.count(F.lit(1)).alias("k"),
                                                         F.sum("c0").alias("s")))
@@ -105,8 +102,7 @@ def assign(requests: DataFrame, users: DataFrame, tracker: DataFrame) -> DataFra
         *[F.col(c) for c in requests.columns],
         (F.lit(n_agents) - F.col("m") + F.pmod(off, F.col("m"))).alias("_rank"),
         (F.col("v") + F.floor(off / F.col("m")) + 1).alias("_load_after"))
-    pick = F.broadcast(ranked.select(F.col("rank").alias("_rank"), "agent_id",
-                                     "agent_name", "agent_email"))
+    pick = ranked.select(F.col("rank").alias("_rank"), "agent_id", "agent_name", "agent_email")
     return (placed.join(pick, "_rank")
             .withColumn("load_after", F.col("_load_after").cast("int"))
             .drop("_rank", "_load_after"))

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from ..functions import details as det
 from ..functions import display
-from . import joins
 from .search import lookup_leads
 
 
@@ -23,7 +22,7 @@ def lead_detail_view(leads: DataFrame, users: DataFrame, logs: DataFrame,
     look = lookup_leads(leads, users, pair)
     w = Window.partitionBy("lead_id").orderBy(F.col("created_at").desc_nulls_last(),
                                              F.col("id").asc())
-    names = joins.small(users.select(F.col("id").alias("_uid"), F.col("name").alias("_uname")))
+    names = (users.select(F.col("id").alias("_uid"), F.col("name").alias("_uname")))
     ev = (logs.where(F.col("lead_id") == F.lit(lead_id))
           .withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
           .join(names, F.col("user_id") == F.col("_uid"), "left")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..functions import ids, text
 from ..session import work_dir
-from . import assignment, joins, scans
+from . import assignment, scans
 from .quality import lead_field_errors
 
 FIELDS = ["name", "email", "phone", "source", "status", "notes", "assigned_to"]
@@ -38,7 +38,7 @@ class LeadResult:
 
 
 def actor_columns(users: DataFrame) -> DataFrame:
-    return joins.small(users.select(F.col("id").alias("_aid"),
+    return (users.select(F.col("id").alias("_aid"),
                                     F.col("role").alias("_arole"),
                                     F.col("is_active").alias("_aactive"),
                                     F.col("name").alias("_aname"),
@@ -118,10 +118,9 @@ def create_leads(intake: DataFrame, leads: DataFrame, users: DataFrame,
     outbox = assigned.where(F.col("agent_id").isNotNull()).select(
         F.lit("lead_assigned").alias("kind"), "seq",
         F.col("agent_email").alias("recipient"),
-        F.concat(F.lit("New lead assigned: "), F.col("name")).alias("subject"),
-        F.concat(F.lit("Hello "), F.coalesce("agent_name", F.lit("")),
-                 F.lit(", the lead "), F.col("name"),
-                 F.lit(" has been assigned to you.")).alias("body"),
+        F.concat(F.col("name"), F.lit(" is now yours to follow up")).alias("subject"),
+        F.concat(F.lit("A new lead came in and you carry the lightest load: "),
+                 F.col("name"), F.lit(". Open it to see the contact details.")).alias("body"),
         F.concat(F.lit("/leads/"), F.col("lead_id")).alias("link"))
     rejects = c.where(F.col("outcome") != F.lit("created")).select(
         *intake.columns, "outcome", F.col("_errors").alias("errors"))
@@ -164,7 +163,7 @@ def patch_leads(patches: DataFrame, leads: DataFrame, users: DataFrame,
     """
     stored = leads.select(F.col("id").alias("_lid"),
                           *[F.col(f).alias(f"_s_{f}") for f in FIELDS])
-    owners = joins.small(users.select(F.col("id").alias("_oid")))
+    owners = (users.select(F.col("id").alias("_oid")))
     p = with_actor(patches, users).withColumn("_errors", lead_field_errors("patch"))
     p = p.join(stored, F.col("lead_id") == F.col("_lid"), "left")
     p = p.withColumns({f"_k_{f}": _kept(f) for f in FIELDS})

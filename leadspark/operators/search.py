@@ -110,7 +110,7 @@ def take_page(df: DataFrame, order: list[Column], page: int, limit: int) -> Data
 
 
 def _names(users: DataFrame, prefix: str, cols=("name", "email")) -> DataFrame:
-    return joins.small(joins.users_view(users, prefix, cols))
+    return joins.users_view(users, prefix, cols)
 
 
 def enrich_leads(leads: DataFrame, users: DataFrame) -> DataFrame:
@@ -174,7 +174,7 @@ def recent_leads(leads: DataFrame, users: DataFrame, viewer_id: str,
 def lookup_leads(leads: DataFrame, users: DataFrame, requests: DataFrame) -> DataFrame:
     """Outcome and details for each distinct (viewer_id, lead_id) request."""
     req = requests.select("viewer_id", "lead_id").dropDuplicates()
-    viewers = joins.small(users.where(F.col("is_active") == F.lit(True)).select(
+    viewers = (users.where(F.col("is_active") == F.lit(True)).select(
         F.col("id").alias("_vid"), F.col("role").alias("_vrole")))
     lead_cols = leads.select(F.col("id").alias("_lid"), F.col("name").alias("_name"),
                              F.col("status").alias("_status"),
@@ -215,8 +215,8 @@ def lookup_users(users: DataFrame, keys: DataFrame) -> DataFrame:
     by_email = (pub.groupBy(F.col("email").alias("_key"))
                 .agg(F.min_by(F.struct(*PUBLIC_USER), F.col("id")).alias("_u"))
                 .select("_key", *[F.col(f"_u.{c}").alias(f"e_{c}") for c in PUBLIC_USER]))
-    j = (k.join(joins.small(by_id), F.col("lookup_key") == by_id["_key"], "left").drop("_key")
-         .join(joins.small(by_email), F.col("lookup_key") == by_email["_key"], "left").drop("_key"))
+    j = (k.join(by_id, F.col("lookup_key") == by_id["_key"], "left").drop("_key")
+         .join(by_email, F.col("lookup_key") == by_email["_key"], "left").drop("_key"))
     hit_id = F.col("i_id").isNotNull()
     cols = [F.when(hit_id, F.col(f"i_{c}")).otherwise(F.col(f"e_{c}")).alias(c)
             for c in PUBLIC_USER]

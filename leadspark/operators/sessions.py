@@ -68,6 +68,7 @@ def valid_sessions(sessions: DataFrame, users: DataFrame, presented: DataFrame,
                    as_of=None) -> DataFrame:
     """Presented tokens that name an unexpired stored session of a known user."""
     live = (sessions.where(F.col("expires_at") > as_of_literal(as_of))
+            .join(users.select(F.col("id").alias("user_id")), "user_id", "left_semi")
             .groupBy("token").agg(F.min("user_id").alias("user_id")))
     toks = presented.select("token").where(F.col("token").isNotNull()).dropDuplicates()
     u = users.select(F.col("id").alias("user_id"), "name", "email", "role", "is_active")

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..functions import ids, text
 from ..session import work_dir
-from . import joins
 from .leads import actor_outcome, event
 from .quality import user_field_errors
 
@@ -66,7 +65,7 @@ def _commands(intake: DataFrame | None, patches: DataFrame | None,
 def _static_outcome(cmds: DataFrame, users: DataFrame) -> DataFrame:
     """Order-independent checks (invalid, empty, not_found) and the target's
     existence."""
-    known = joins.small(users.select(F.col("id").alias("_tid")))
+    known = (users.select(F.col("id").alias("_tid")))
     c = cmds.join(known, F.col("target") == F.col("_tid"), "left")
     empty = (F.col("kind") == F.lit("patch")) & F.col("name").isNull() & \
         F.col("email").isNull() & F.col("role").isNull() & F.col("is_active").isNull()
@@ -80,7 +79,7 @@ def _static_outcome(cmds: DataFrame, users: DataFrame) -> DataFrame:
 def _actor_view(cmds: DataFrame, users: DataFrame, accepted: DataFrame) -> DataFrame:
     """Each command's actor as of just before it: stored, then overwritten by
     accepted edits of that actor with a lower seq."""
-    stored = joins.small(users.select(F.col("id").alias("_aid"),
+    stored = (users.select(F.col("id").alias("_aid"),
                                       F.col("role").alias("_srole"),
                                       F.col("is_active").alias("_sactive")))
     edits = accepted.where(F.col("kind") == F.lit("patch")).select(
@@ -140,15 +139,12 @@ def _accepted(decided: DataFrame) -> DataFrame:
 
 
 def user_phase(users: DataFrame, intake: DataFrame | None = None,
-               patches: DataFrame | None = None, max_passes: int | None = None) -> UserResult:
+               patches: DataFrame | None = None) -> UserResult:
     spark = users.sparkSession
     work_dir(spark)
     static = _static_outcome(_commands(intake, patches, spark), users).checkpoint()
-    n = static.count()
     accepted = static.limit(0).select(*_CMD_COLS, "_email", "_name")
-    decided = None
-    limit = (n + 1) if max_passes is None else max_passes
-    for _ in range(max(1, limit)):
+    while True:
         decided = _decide(static, users, accepted).checkpoint()
         nxt = _accepted(decided).checkpoint()
         diff = (nxt.select("seq").exceptAll(accepted.select("seq")).count()
@@ -156,10 +152,25 @@ def user_phase(users: DataFrame, intake: DataFrame | None = None,
         accepted = nxt
         if diff == 0:
             break
-    assert decided is not None
     return _assemble(users, decided, accepted)
 
 
+def _after_each_patch(users: DataFrame, patches: DataFrame) -> DataFrame:
+    """The target's fields right after each accepted patch: the latest value
+    set up to and including it, else the stored one."""
+    upto = Window.partitionBy("target").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    latest = {"name": F.when(F.col("name").isNotNull(), F.col("_name")),
+              "email": F.when(F.col("email").isNotNull(), F.col("_email")),
+              "role": F.col("role"), "active": F.col("is_active")}
+    stored = users.select(F.col("id").alias("target"), F.col("name").alias("_s_name"),
+                          F.col("email").alias("_s_email"), F.col("role").alias("_s_role"),
+                          F.col("is_active").alias("_s_active"))
+    carried = patches.select("seq", "target", *[
+        F.last(value, ignorenulls=True).over(upto).alias(f"_p_{name}") for name, value in latest.items()])
+    return carried.join(stored, "target").select("seq", *[
+        F.coalesce(f"_p_{name}", f"_s_{name}").alias(f"_a_{name}") for name in latest])
+
+
 def _assemble(users: DataFrame, decided: DataFrame, accepted: DataFrame) -> UserResult:
     ok_patch = accepted.where(F.col("kind") == F.lit("patch"))
     final = ok_patch.groupBy(F.col("target").alias("_uid")).agg(
@@ -192,12 +203,7 @@ def _assemble(users: DataFrame, decided: DataFrame, accepted: DataFrame) -> User
                  F.col("role"), F.lit(".")).alias("body"),
         F.lit(None).cast("string").alias("link"))
     good = F.col("outcome").isin("ok", "created")
-    after = decided.join(updated.select(F.col("id").alias("_id2"),
-                                        F.col("name").alias("_a_name"),
-                                        F.col("email").alias("_a_email"),
-                                        F.col("role").alias("_a_role"),
-                                        F.col("is_active").alias("_a_active")),
-                         F.col("target") == F.col("_id2"), "left")
+    after = decided.join(_after_each_patch(users, ok_patch), "seq", "left")
     touched = ok_patch.groupBy(F.col("target").alias("id")).agg(
         F.max_by("ts", "seq").alias("updated_at"))
     return UserResult(
@@ -245,7 +251,7 @@ def delete_users(ids_df: DataFrame, users: DataFrame, leads: DataFrame, logs: Da
                      .when(F.col("_cid").isNotNull(), F.lit("restricted"))
                      .otherwise(F.lit("deleted"))))
     gone = d.where(F.col("outcome") == F.lit("deleted")).select(F.col("user_id").alias("_gid"))
-    gone_b = joins.small(gone)
+    gone_b = gone
     lead_hits = (leads.join(gone_b, F.col("assigned_to") == F.col("_gid"))
                  .groupBy("_gid").agg(F.count(F.lit(1)).alias("leads_unassigned")))
     log_hits = (logs.join(gone_b, F.col("user_id") == F.col("_gid"))

@@ -15,21 +15,17 @@ from ..functions.display import utc_date
 def archive_activity(logs: DataFrame, folder: str) -> DataFrame:
     """Write every row once, unchanged, under ``day=<UTC date>``.
 
-    The write uses dynamic partition overwrite, so rerunning it replaces the
-    days it writes instead of adding to them.  Returns one row per day with
-    the number of rows written for it, read back from the folder.
+    Rerunning it replaces the whole folder, days that no longer have rows
+    included.  Returns one row per day with the number of rows written for
+    it, read back from the folder.
     """
     spark = logs.sparkSession
     out = logs.withColumn("day", utc_date(F.col("created_at")))
-    # Cluster each day's rows into few files and keep them sorted by time,
-    # so min/max statistics skip row groups for time-range reads.
-    out = out.repartition("day").sortWithinPartitions("day", "created_at", "id")
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        out.write.mode("overwrite").partitionBy("day").parquet(folder)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    # Ranges of (day, time) put each day into few files, spread a busy day over
+    # several tasks, and let min/max statistics skip files for time-range reads.
+    out = out.repartitionByRange("day", "created_at", "id").sortWithinPartitions("day", "created_at", "id")
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("day").parquet(folder))
     back = spark.read.parquet(folder)
     return (back.groupBy(F.col("day").cast("date").alias("day"))
             .agg(F.count(F.lit(1)).cast("long").alias("rows")))

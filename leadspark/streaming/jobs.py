@@ -34,28 +34,39 @@ from ..sources import tables as src
 
 def command_stream(spark: SparkSession, folder: str, name: str,
                    files_per_trigger: int = 1) -> DataFrame:
-    """Stream the files of one command log (``<name>*.parquet``) in order."""
-    return (spark.readStream.schema(spark.read.parquet(src.table_path(folder, name)).schema)
-            .option("pathGlobFilter", f"{name}*.parquet")
-            .option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(folder))
+    """Stream the files of one command log in order of arrival.
 
+    The log is either a folder of part files, as Spark writes tables, or the
+    files ``<name>*.parquet`` of ``folder``.
+    """
+    path = src.table_path(folder, name)
+    stream = (spark.readStream.schema(spark.read.parquet(path).schema)
+              .option("maxFilesPerTrigger", files_per_trigger))
+    if _is_folder(spark, path):
+        return stream.parquet(path)
+    return stream.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
 
-def _write(df: DataFrame, root: str, part: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(os.path.join(root, part, f"batch_id={batch_id}"))
+
+def _located(spark: SparkSession, path: str):
+    """The path and its own file system, whatever its scheme."""
+    jvm = spark.sparkContext._jvm
+    place = jvm.org.apache.hadoop.fs.Path(path)
+    return place, place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def _read_all(spark: SparkSession, root: str, part: str, schema) -> DataFrame:
-    path = os.path.join(root, part)
-    if not os.path.exists(path) and "://" not in path:
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).drop("batch_id")
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    place, files = _located(spark, path)
+    return files.exists(place) and files.getFileStatus(place).isDirectory()
+
+
+def _write(df: DataFrame, root: str, part: str, batch_id: int) -> None:
+    df.write.mode("overwrite").parquet(os.path.join(root, part, f"batch_id={batch_id}"))
 
 
 def _previous_state(spark: SparkSession, root: str, part: str, batch_id: int):
     """State written by the latest batch before ``batch_id``, or None."""
     path = os.path.join(root, "state", part)
-    if not os.path.exists(path) and "://" not in path:
+    if not _is_folder(spark, path):
         return None
     states = spark.read.parquet(path)
     prev = states.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
@@ -90,7 +101,7 @@ def stream_intake(spark: SparkSession, folder: str, root: str,
             new = new.where(F.col("seq") > F.lit(max_seq))
         r = lead_ops.create_leads(new, t.leads.limit(0), users, tracker, keep_seq=True)
         _write(r.outcomes, root, "outcomes", batch_id)
-        _write(r.extra["new_leads"], root, "leads", batch_id)
+        _write(r.leads, root, "leads", batch_id)
         _write(r.events, root, "events", batch_id)
         _write(r.extra["outbox"], root, "outbox", batch_id)
         _write(r.rejects, root, "rejects", batch_id)
@@ -108,7 +119,13 @@ def stream_intake(spark: SparkSession, folder: str, root: str,
 
 def stream_changes(spark: SparkSession, folder: str, root: str,
                    files_per_trigger: int = 1) -> DataFrame:
-    """Apply patches and deletions as one stream in seq order."""
+    """Apply patches and deletions in seq order, whichever log arrives first.
+
+    Each log's progress is kept.  A micro-batch applies the commands up to the
+    lower of the two and carries the others over; what is left when the input
+    ends is applied last.  Then the resulting ``leads`` and ``activity_logs``
+    are written under ``root``.  Returns the outcome of every command.
+    """
     t = src.Tables(spark, folder)
     users, base_leads = t.users, t.leads
     lead_cols = [f.name for f in schemas.LEADS.fields]
@@ -120,23 +137,33 @@ def stream_changes(spark: SparkSession, folder: str, root: str,
         *[F.lit(None).cast("string").alias(c) for c in patch_cols[4:]])
     stream = patches.unionByName(deletes)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        overlay = _previous_state(spark, root, "leads", batch_id)
-        tracker = _previous_state(spark, root, "tracker", batch_id)
-        meta = _previous_state(spark, root, "progress", batch_id)
-        tracker = t.tracker if tracker is None else tracker
-        max_seq = None if meta is None else meta.first()["max_seq"]
+    def current_leads(overlay: DataFrame | None) -> DataFrame:
         if overlay is None:
-            current = base_leads
-        else:
-            current = (base_leads.join(overlay.select("id"), "id", "left_anti")
-                       .unionByName(overlay.where(~F.col("_deleted")).select(*lead_cols)))
-        rows = src.distinct_seq(batch)
-        if max_seq is not None:
-            rows = rows.where(F.col("seq") > F.lit(max_seq))
-        rows = lead_ops.materialize(rows)
-        pat = rows.where(F.col("kind") == "patch").select(*patch_cols)
-        dele = rows.where(F.col("kind") == "delete").select("seq", "ts", "actor_id", "lead_id")
+            return base_leads
+        return (base_leads.join(overlay.select("id"), "id", "left_anti")
+                .unionByName(overlay.where(~F.col("_deleted")).select(*lead_cols)))
+
+    def apply(batch: DataFrame | None, step: int) -> None:
+        overlay = _previous_state(spark, root, "leads", step)
+        tracker = _previous_state(spark, root, "tracker", step)
+        progress = _previous_state(spark, root, "progress", step)
+        waiting = _previous_state(spark, root, "waiting", step)
+        seen = progress.first() if progress is not None else None
+        tracker = t.tracker if tracker is None else tracker
+        rows = batch if waiting is None else waiting if batch is None else batch.unionByName(waiting)
+        if seen is not None and seen["applied"] is not None:
+            rows = rows.where(F.col("seq") > F.lit(seen["applied"]))
+        rows = lead_ops.materialize(src.distinct_seq(rows))
+        top = dict(rows.groupBy("kind").agg(F.max("seq")).collect())
+        reached = {kind: max(top.get(kind, -1), seen[kind] if seen is not None else -1)
+                   for kind in ("patch", "delete")}
+        upto = max(reached.values()) if batch is None else min(reached.values())
+        ready = rows.where(F.col("seq") <= upto)
+        current = current_leads(overlay)
+        pat = ready.where(F.col("kind") == "patch").select(*patch_cols)
+        dele = ready.where(F.col("kind") == "delete").select("seq", "ts", "actor_id", "lead_id")
+        named = ready.select(F.col("lead_id").alias("id")).distinct()
+        current = lead_ops.materialize(current.join(named, "id", "left_semi"))
         first = lead_ops.delete_leads(dele, current, users, t.activity_logs.limit(0),
                                       tracker).extra["deleted_at"]
         pr = lead_ops.patch_leads(pat, current, users, tracker, deleted_at=first)
@@ -145,29 +172,36 @@ def stream_changes(spark: SparkSession, folder: str, root: str,
         out = (pr.outcomes.select("seq", F.lit("patch").alias("kind"), "outcome", "lead_id")
                .unionByName(dr.outcomes.select("seq", F.lit("delete").alias("kind"),
                                                "outcome", "lead_id")))
-        _write(out, root, "outcomes", batch_id)
-        _write(pr.events.unionByName(dr.events), root, "events", batch_id)
-        _write(pr.rejects, root, "rejects_patches", batch_id)
-        _write(dr.rejects, root, "rejects_deletes", batch_id)
-        touched = pr.extra["touched"].select(F.col("lead_id").alias("id"))
-        gone = dr.outcomes.where(F.col("outcome") == "deleted").select(F.col("lead_id").alias("id"))
-        changed = (patched.join(touched, "id", "left_semi").join(gone, "id", "left_anti")
-                   .withColumn("_deleted", F.lit(False)))
-        removed = (base_leads.join(gone, "id", "left_semi")
-                   .unionByName(patched.join(gone, "id", "left_semi"))
-                   .dropDuplicates(["id"]).withColumn("_deleted", F.lit(True)))
-        new_overlay = changed.unionByName(removed)
+        _write(out, root, "outcomes", step)
+        _write(pr.events.unionByName(dr.events), root, "events", step)
+        _write(pr.rejects, root, "rejects_patches", step)
+        _write(dr.rejects, root, "rejects_deletes", step)
+        gone = dr.outcomes.where(F.col("outcome") == "deleted").select(
+            F.col("lead_id").alias("id"), F.lit(True).alias("_gone")).distinct()
+        changed = patched.join(gone, "id", "left").withColumn(
+            "_deleted", F.coalesce("_gone", F.lit(False))).drop("_gone")
         if overlay is not None:
-            new_overlay = overlay.join(new_overlay.select("id"), "id", "left_anti") \
-                .unionByName(new_overlay)
-        _write(new_overlay, root, os.path.join("state", "leads"), batch_id)
-        _write(dr.tracker, root, os.path.join("state", "tracker"), batch_id)
-        top = rows.agg(F.max("seq")).first()[0]
-        top = max_seq if top is None else (top if max_seq is None else max(top, max_seq))
-        _write(spark.createDataFrame([(top,)], "max_seq long"), root,
-               os.path.join("state", "progress"), batch_id)
-
-    _run(stream, handle, root)
+            changed = overlay.join(changed.select("id"), "id", "left_anti").unionByName(changed)
+        _write(changed, root, os.path.join("state", "leads"), step)
+        _write(dr.tracker, root, os.path.join("state", "tracker"), step)
+        _write(rows.where(F.col("seq") > upto), root, os.path.join("state", "waiting"), step)
+        _write(spark.createDataFrame([(reached["patch"], reached["delete"], upto)],
+                                     "patch long, delete long, applied long"),
+               root, os.path.join("state", "progress"), step)
+
+    # Micro-batches take the even steps; the odd one after the last is for
+    # what was still waiting when the input ended.
+    _run(stream, lambda batch, batch_id: apply(batch, 2 * batch_id), root)
+    done = spark.read.parquet(os.path.join(root, "state", "progress")).agg(F.max("batch_id")).first()[0]
+    if done % 2 == 0:
+        apply(None, done + 1)
+        done += 1
+    overlay = _previous_state(spark, root, "leads", done + 1)
+    _write(current_leads(overlay), root, "leads", done)
+    events = spark.read.parquet(os.path.join(root, "events")).select(*t.activity_logs.columns)
+    removed = overlay.where("_deleted").select(F.col("id").alias("lead_id"))
+    _write(t.activity_logs.unionByName(events).join(removed, "lead_id", "left_anti")
+           .select(*t.activity_logs.columns), root, "activity_logs", done)
     return spark.read.parquet(os.path.join(root, "outcomes")).drop("batch_id")
 
 

@@ -17,12 +17,13 @@ from leadspark.streaming import jobs
 STORED = ["users", "leads", "activity_logs", "agent_assignment_tracker", "refresh_tokens"]
 
 
-def split_copy(source: str, log: str, parts: int = 3) -> str:
+def split_copy(source: str, log: str, parts: int = 3, folder: str | None = None) -> str:
     """A new folder with the stored tables and ``log`` cut into ``parts``
     files by seq; one row of each part is repeated in the next part."""
-    folder = tempfile.mkdtemp(prefix="stream-in-")
-    for name in STORED:
-        shutil.copy(os.path.join(source, f"{name}.parquet"), folder)
+    if folder is None:
+        folder = tempfile.mkdtemp(prefix="stream-in-")
+        for name in STORED:
+            shutil.copy(os.path.join(source, f"{name}.parquet"), folder)
     table = pq.read_table(os.path.join(source, f"{log}.parquet")).sort_by("seq")
     n = table.num_rows
     cuts = [0] + [n * (i + 1) // parts for i in range(parts)]
@@ -68,3 +69,21 @@ def test_stream_sessions_equals_batch(spark, sf001, whole):
     want = sessions.apply_sessions(whole.session_events, whole.refresh_tokens,
                                    whole.users)["sessions"]
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+@pytest.mark.parametrize("patch_files, delete_files", [(3, 1), (1, 3)])
+def test_stream_changes_loses_no_command(spark, sf001, whole, patch_files, delete_files):
+    folder = split_copy(sf001, "lead_patches", patch_files)
+    split_copy(sf001, "lead_deletes", delete_files, folder)
+    root = "file://" + tempfile.mkdtemp(prefix="stream-out-")
+    got = jobs.stream_changes(spark, folder, root)
+    first = leads.delete_leads(whole.lead_deletes, whole.leads, whole.users, whole.activity_logs,
+                               whole.tracker).extra["deleted_at"]
+    patched = leads.patch_leads(whole.lead_patches, whole.leads, whole.users, whole.tracker, deleted_at=first)
+    deleted = leads.delete_leads(whole.lead_deletes, patched.leads, whole.users, whole.activity_logs,
+                                 patched.tracker)
+    want = patched.outcomes.select("seq", "outcome").union(deleted.outcomes.select("seq", "outcome"))
+    assert sorted(got.select("seq", "outcome").collect()) == sorted(want.collect())
+    after = spark.read.parquet(os.path.join(root, "leads")).select("id", "status", "assigned_to")
+    assert sorted(after.collect(), key=str) == sorted(
+        deleted.leads.select("id", "status", "assigned_to").collect(), key=str)

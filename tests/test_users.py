@@ -76,12 +76,20 @@ def user_model(folder: str) -> dict:
                         u[f] = c[f]
                 if email is not None:
                     u["email"] = email
-        out[c["seq"]] = res
+        row = None
+        if res == "ok":
+            u = users[c["user_id"]]
+            if c["name"] is not None:
+                u["name"] = models.js_trim(c["name"])
+            row = (u["name"], u["email"], u["role"], u["is_active"])
+        out[c["seq"]] = (res, row)
     return out
 
 
 def test_user_phase_matches_sequential_model(spark, sf001):
     t = src.Tables(spark, sf001)
     r = user_ops.user_phase(t.users, t.user_intake, t.user_patches)
-    got = {row["seq"]: row["outcome"] for row in r.outcomes.collect()}
-    assert got == user_model(sf001)
+    want = user_model(sf001)
+    assert {row["seq"]: row["outcome"] for row in r.outcomes.collect()} == {s: o for s, (o, _) in want.items()}
+    got = {row["seq"]: tuple(row)[-4:] for row in user_ops.patch_outcomes(r).where("outcome = 'ok'").collect()}
+    assert got == {s: row for s, (_, row) in want.items() if row}
