@@ -2,9 +2,9 @@
 
 One hash function orders all word shingles, and a document's sketch keeps its
 smallest values.  Similar documents share most of their sketch, so they overlap
-in many inverted lists of neighbouring sketch values.  The sketch of the union
-estimates their similarity; documents linked by it form a candidate group, in
-which the full shingle sets confirm or refute every link.
+in many inverted lists of neighbouring sketch values.  Such overlaps form
+candidate groups.  Within a group the sketch of the union estimates the
+similarity, and the full shingle sets confirm or refute it.
 """
 
 from __future__ import annotations
@@ -67,30 +67,24 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
         sketch, "doc_id long, n_shingles long, digest string, sketch array<long>")
 
 
-def candidate_groups(sketched: DataFrame, percent: int) -> DataFrame:
+def candidate_groups(sketched: DataFrame) -> DataFrame:
     """``node`` and ``root`` of documents that may have a similar partner.
 
     Inverted lists hold the documents in which two values are neighbours in
     the sketch.  Of 64 values of a union, c missing on one side leave at least
     63 - 2c such neighbours in common, so similar documents overlap in many
     lists.  Each list links its documents to its first and last one only; a
-    link counts from two lists on, if the sketches then look similar enough.
+    link counts if at least a sixth of a document's lists agree on it.
     """
     neighbours = F.transform(F.sequence(F.lit(0), F.size("sketch") - 2),
                              lambda at: F.xxhash64(F.get("sketch", at), F.get("sketch", at + 1)))
-    values = sketched.where(F.size("sketch") > 1).select("doc_id", F.explode(neighbours).alias("value"))
+    values = sketched.where(F.size("sketch") > 1).select(
+        "doc_id", F.size("sketch").alias("kept"), F.explode(neighbours).alias("value"))
     ends = values.groupBy("value").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    pairs = (values.join(ends, "value").select("doc_id", F.explode(F.array("first", "last")).alias("other"))
-             .where("doc_id <> other").select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b"))
-             .groupBy("a", "b").agg(F.count("*").alias("n")).where("n > 1"))
-
-    @F.pandas_udf("double")
-    def similarity(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series(union_estimates(padded(a), padded(b)))
-
-    side = lambda name: sketched.select(F.col("doc_id").alias(name), F.col("sketch").alias(f"of_{name}"))
-    return components(pairs.join(side("a"), "a").join(side("b"), "b")
-                      .where(similarity("of_a", "of_b") >= percent / 100 - MARGIN).select("a", "b"))
+    return components(
+        values.join(ends, "value").select("doc_id", "kept", F.explode(F.array_distinct(F.array("first", "last"))).alias("other"))
+        .where("doc_id <> other").groupBy("doc_id", "other").agg(F.count("*").alias("n"), F.min("kept").alias("kept"))
+        .where("6 * n >= kept - 1").select(F.col("doc_id").alias("a"), F.col("other").alias("b")))
 
 
 def padded(sets) -> np.ndarray:
@@ -236,7 +230,7 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     known = described.where("digest is not null and doc_id is not null")
     first = known.groupBy("digest").agg(F.min("doc_id").alias("first"))
     distinct = known.join(first.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    candidates = candidate_groups(distinct, percent)
+    candidates = candidate_groups(distinct)
     groups = candidates.union(candidates.select("root", "root").distinct()).toDF("doc_id", "grp").join(
         distinct.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles")), "doc_id")
     roots = components(confirmed_links(docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text"),
