@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..session import run_dir
 
@@ -33,6 +34,27 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def parted(docs: DataFrame, ids: DataFrame, most_bits: int = 1 << 28) -> tuple[DataFrame, DataFrame]:
+    """``docs`` in two parts: rows whose ``doc_id`` may be in ``ids``, and rows where it is not.
+
+    Joining only the first part with ``ids`` keeps most texts out of the
+    shuffle.  A bitmap of hashed ids decides; it has 16 to 32 bits an id and
+    at most ``most_bits`` (32 MB), so it can be broadcast at any size.  Beyond
+    that more rows fall into the first part, and results stay the same.
+    """
+    page = 1 << 15
+    size = min(most_bits, max(page, 1 << (16 * ids.count()).bit_length()))
+    name = next(n for n in ("bits" + "_" * k for k in range(len(docs.columns) + 1)) if n not in docs.columns)
+    at = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(size).cast("long"))
+    bits = ids.select(F.floor(at / page).alias("page"), (at % page).alias("bit")).groupBy("page").agg(
+        F.bitmap_construct_agg("bit").alias("map"))
+    marked = docs.join(F.broadcast(bits.select(F.struct("page", "map").alias(name))),
+                       F.floor(at / page) == F.col(name)["page"], "left")
+    byte = F.conv(F.hex(F.substr(F.col(name)["map"], F.floor(at % page / 8).cast("int") + 1, F.lit(1))), 16, 10)
+    found = F.coalesce((F.getbit(byte.cast("int"), (at % 8).cast("int")) == 1) & F.col("doc_id").isNotNull(), F.lit(False))
+    return marked.where(found).select(*docs.columns), marked.where(~found).select(*docs.columns)
+
+
 def blocks(batches: Iterable[pa.RecordBatch], column: str,
            max_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that ``column`` holds at most ``max_bytes`` each.

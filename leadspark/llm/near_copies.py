@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import blocks, hash_words, long, read, split_words, stored, window_hashes
+from .common import blocks, hash_words, long, parted, read, split_words, stored, window_hashes
 from .components import components
 
 #: Values in a sketch.
@@ -187,6 +187,7 @@ def confirmed_links(docs: DataFrame, groups: DataFrame, words: int, percent: int
     """
     size = groups.groupBy("grp").agg(F.sum("n_shingles").alias("total"), F.min("doc_id").alias("pivot"))
     groups = stored(groups.join(size, "grp").withColumn("blocks", F.ceil(F.col("total") / limit).cast("int")), "groups")
+    docs, _ = parted(docs, groups)
     total = groups.where("blocks = 1").agg(F.sum("n_shingles")).first()[0] or 0
     parts = max(1, -(-4 * total // limit))
     whole = groups.where("blocks = 1").select("doc_id", F.pmod(F.xxhash64("grp"), F.lit(parts)).alias("part"), "grp")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from .common import BLANKS, BLOCK_BYTES, blocks, hash_words, long, read, split_words, window_hashes
+from .common import BLANKS, BLOCK_BYTES, blocks, hash_words, long, parted, read, split_words, stored, window_hashes
 
 
 def squeezed(docs: DataFrame) -> DataFrame:
@@ -138,9 +138,9 @@ def repeated_windows(docs: DataFrame, length: int = 50, start: int = 25) -> Data
         hit = windows.join(first, "window")
         if size == length:
             hit = hit.where("doc_id > first")
-        lists = hit.groupBy("doc_id").agg(F.collect_list("window").alias("windows"))
+        lists = stored(hit.groupBy("doc_id").agg(F.collect_list("window").alias("windows")), "windows")
         if size < length:
-            found, shorter = squeezed(docs).join(lists, "doc_id"), size
+            found, shorter = squeezed(parted(docs, lists)[0]).join(lists, "doc_id"), size
     return lists
 
 
@@ -157,8 +157,8 @@ def remove_passages(docs: DataFrame, length: int = 50, start: int = 25) -> DataF
     docs = docs.drop("n_words", "n_removed", "windows")
     schema = StructType([*docs.schema.fields]).add("n_words", "long").add("n_removed", "long")
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in texts_of(batches):
+    def cut(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in found:
             texts = block.column("text")
             words, bounds = split_words(texts)
             count = np.diff(bounds)
@@ -176,8 +176,12 @@ def remove_passages(docs: DataFrame, length: int = 50, start: int = 25) -> DataF
             columns |= {"text": kept, "n_words": pa.array(count, pa.int64()), "n_removed": pa.array(removed)}
             yield pa.RecordBatch.from_arrays([columns[f.name] for f in schema], schema.names)
 
-    return squeezed(docs).join(repeated_windows(docs, length, start), "doc_id", "left").select(
-        *docs.columns, "windows").mapInArrow(cut, schema)
+    lists = repeated_windows(docs, length, start)
+    listed, others = parted(docs, lists)
+    listed = squeezed(listed).join(lists, "doc_id", "left").select(*docs.columns, "windows")
+    others = others.withColumn("windows", F.lit(None).cast("array<long>"))
+    return listed.mapInArrow(lambda found: cut(texts_of(found)), schema).union(
+        others.mapInArrow(lambda found: cut(blocks(found, "text")), schema))
 
 
 def _without(text: str, gone: np.ndarray) -> str:

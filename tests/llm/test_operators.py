@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from leadspark.llm import (archives, benchmark, chat, language, lines, near_copies, packing, passages, sharding, urls)
+from leadspark.llm.common import parted
 
 DOC = "doc_id long, text string"
 
@@ -166,3 +167,14 @@ def test_archives_round_trip(spark, tmp_path):
                    4: ("response", None, ""), 5: ("response", None, "é")}
     data = b"".join(gzip.decompress(p.read_bytes()) for p in (tmp_path / "w").glob("part-*"))
     assert len(list(archives.parse_records(data))) == 5
+
+
+def test_parted_misses_no_listed_id(spark):
+    rows = [(i, "x", i) for i in range(-200, 200)] + [(None, "no id", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, bits string, page long")  # names the function uses itself
+    ids = spark.createDataFrame([(i,) for i in range(-200, 200, 7)], "doc_id long")
+    for most_bits in (1 << 15, 1 << 28):
+        listed, others = parted(docs, ids, most_bits)
+        found, rest = ({r["doc_id"] for r in part.collect()} for part in (listed, others))
+        assert found >= set(range(-200, 200, 7)) and not found & rest and found | rest == {r[0] for r in rows}
+        assert len(found) < 100 and listed.columns == others.columns == docs.columns
