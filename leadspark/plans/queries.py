@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import activity, quality, reports, search
+from ..operators import activity, history, quality, quota, reports, search
 from ..sources import tables as src
 
 DEFAULT_TERM = "an"
@@ -213,3 +213,38 @@ def check_constraints(spark, folder):
 
 def find_orphans(spark, folder):
     return quality.find_orphans(_stored(spark, folder))
+
+
+def status_history(spark, folder):
+    t = _t(spark, folder)
+    return history.status_history(t.leads, t.activity_logs)
+
+
+def conversion_report(spark, folder):
+    t = _t(spark, folder)
+    return history.conversion_report(t.leads, t.activity_logs)
+
+
+def stale_leads(spark, folder):
+    t = _t(spark, folder)
+    return history.stale_leads(t.leads, t.activity_logs, t.users)
+
+
+def audit_drift(spark, folder):
+    t = _t(spark, folder)
+    return history.audit_drift(t.leads, t.activity_logs)
+
+
+def agent_activity_summary(spark, folder):
+    t = _t(spark, folder)
+    return history.agent_activity_summary(t.activity_logs, t.users)
+
+
+def page_headers(spark, folder):
+    t = _t(spark, folder)
+    return history.page_headers(t.users, t.activity_logs)
+
+
+def quota_offenders(spark, folder):
+    requests = _t(spark, folder).requests
+    return history.quota_offenders(requests, quota.request_quota(requests))
