@@ -121,15 +121,19 @@ class ContextTrees:
 def fit_languages(labelled: DataFrame, rows_per_language: int = 400, max_bytes: int = 1 << 16) -> ContextTrees:
     """Fit on a bounded sample: up to ``rows_per_language`` texts of each ``lang``.
 
-    The sample takes the rows with the smallest hashes of ``doc_id`` among
-    those whose text is not null and has at most ``max_bytes``.  With no such
-    row the model knows no language.
+    The sample takes the rows with the smallest hashes of ``doc_id`` and text
+    among those whose text is not null and has at most ``max_bytes``.  Rows
+    are counted first, so that only about twice the sample is sorted, however
+    many rows a language has.  With no such row the model knows no language.
     """
     usable = labelled.where("lang is not null and text is not null").where(F.octet_length("text") <= max_bytes)
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = usable.select("lang", "doc_id").withColumn("_nth", F.row_number().over(order)).where(
-        F.col("_nth") <= rows_per_language).select("lang", "doc_id")
-    rows = usable.join(F.broadcast(chosen), ["lang", "doc_id"], "left_semi").select("text", "lang").toPandas()
+    counts = usable.groupBy("lang").agg((2.0 * rows_per_language / F.count("*")).alias("_share"))
+    place = F.xxhash64("doc_id", "text")
+    likely = usable.select("lang", "text", place.alias("_place")).join(F.broadcast(counts), "lang").where(
+        F.col("_place") / 2.0 ** 64 + 0.5 <= F.col("_share"))
+    order = Window.partitionBy("lang").orderBy("_place")
+    rows = likely.withColumn("_nth", F.row_number().over(order)).where(
+        F.col("_nth") <= rows_per_language).select("text", "lang").toPandas()
     rows = rows.sort_values(["lang", "text"])
     return ContextTrees.fit(rows["text"].tolist(), rows["lang"].tolist())
 
