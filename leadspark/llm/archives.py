@@ -10,12 +10,13 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import io
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from ..session import run_dir
 from .common import read
@@ -24,11 +25,21 @@ END = "\r\n"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD = ("page_id long, record_type string, refers_to long, url string, "
           "payload_digest string, payload_bytes long, payload binary")
+#: Records in one archive file at most; a file is read by one task.
+FILE_RECORDS = 10_000
+#: Payload bytes that a reading task holds before it passes them on; one longer payload goes alone.
+BATCH_BYTES = 4 << 20
+SIGNS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 
-@F.pandas_udf(StringType())
-def base32(hexes: pd.Series) -> pd.Series:
-    return hexes.map(lambda x: base64.b32encode(bytes.fromhex(x)).decode())
+def base32(sha1) -> F.Column:
+    """A digest of 40 hexadecimal digits in base 32: five digits make four signs."""
+    def signs(digits):
+        number = F.conv(digits, 16, 10).cast("int")
+        return F.concat(*(F.substr(F.lit(SIGNS), F.shiftright(number, by).bitwiseAND(31) + 1, F.lit(1))
+                          for by in (15, 10, 5, 0)))
+
+    return F.array_join(F.transform(F.array(*(F.substring(sha1, at, 5) for at in range(1, 41, 5))), signs), "")
 
 
 def resolve_revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
@@ -44,7 +55,7 @@ def resolve_revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
              .where("latest > earliest").select("sha1", "latest"))
     refers = F.when((F.octet_length("payload") >= min_bytes) & (F.col("page_id") < F.col("latest")), F.col("latest"))
     return (pages.join(first, "sha1", "left").withColumn("refers_to", refers)
-            .withColumn("payload_digest", base32("sha1")).drop("latest", "sha1"))
+            .withColumn("payload_digest", base32(F.col("sha1"))).drop("latest", "sha1"))
 
 
 def _header(name: str, value) -> F.Column:
@@ -78,19 +89,19 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0) -> None:
         _header("Content-Type", F.lit("application/http; msgtype=response")),
         _header("Content-Length", F.octet_length(http) + F.octet_length(body)),
         F.lit(END), http, body, F.lit(END + "\r"))
-    pages.select(record.alias("value")).write.option("compression", "gzip").text(path)
+    pages.select(record.alias("value")).write.option("compression", "gzip").option(
+        "maxRecordsPerFile", FILE_RECORDS).text(path)
 
 
-def parse_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Headers and block of each record of an uncompressed archive."""
-    at, end = 0, END.encode()
-    while at < len(data):
-        stop = data.index(end * 2, at)
-        head = dict(line.split(": ", 1) for line in data[at:stop].decode().split(END)[1:])
-        start = stop + 4
-        at = start + int(head["Content-Length"])
-        yield head, data[start:at]
-        at += 4
+def parse_records(archive: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
+    """Headers and block of each record of an uncompressed archive, one at a time."""
+    while archive.readline():
+        head = {}
+        while line := archive.readline().removesuffix(END.encode()):
+            name, _, value = line.decode().partition(": ")
+            head[name] = value
+        yield head, archive.read(int(head["Content-Length"]))
+        archive.read(len(END) * 2)
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -106,8 +117,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     def records(files):
         for batch in files:
             for content in batch["content"]:
-                rows = []
-                for head, block in parse_records(gzip.decompress(content)):
+                rows, held = [], 0
+                for head, block in parse_records(gzip.GzipFile(fileobj=io.BytesIO(content))):
                     digest, payload = head["WARC-Payload-Digest"].removeprefix("sha1:"), None
                     if head["WARC-Type"] == "response":
                         payload = block.partition(END.encode() * 2)[2]
@@ -115,9 +126,10 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                     rows.append((number(head.get("WARC-Record-ID")), head["WARC-Type"],
                                  number(head.get("WARC-Refers-To")), head.get("WARC-Target-URI"),
                                  digest, None if payload is None else len(payload), payload))
-                    if len(rows) == 1000:
+                    held += len(block)
+                    if held >= BATCH_BYTES:
                         yield pd.DataFrame(rows, columns=names)
-                        rows = []
+                        rows, held = [], 0
                 yield pd.DataFrame(rows, columns=names)
 
     names = [c.split()[0] for c in RECORD.split(", ")]

@@ -1,6 +1,7 @@
 """The corpus operators on small made-up rows, against plain Python versions."""
 
 import gzip
+import io
 import os
 import random
 
@@ -166,7 +167,7 @@ def test_archives_round_trip(spark, tmp_path):
     assert got == {1: ("revisit", 2, "x\r\n\r\ny"), 2: ("response", None, "x\r\n\r\ny"), 3: ("revisit", 4, ""),
                    4: ("response", None, ""), 5: ("response", None, "é")}
     data = b"".join(gzip.decompress(p.read_bytes()) for p in (tmp_path / "w").glob("part-*"))
-    assert len(list(archives.parse_records(data))) == 5
+    assert len(list(archives.parse_records(io.BytesIO(data)))) == 5
 
 
 def test_parted_misses_no_listed_id(spark):
