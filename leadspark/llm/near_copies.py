@@ -1,10 +1,10 @@
 """Near-duplicate documents from bottom-k sketches.
 
 One hash function orders all word shingles, and a document's sketch keeps its
-smallest values.  Similar documents share most of their sketch, so they overlap
-in many inverted lists of neighbouring sketch values.  Such overlaps form
-candidate groups.  Within a group the sketch of the union estimates the
-similarity, and the full shingle sets confirm or refute it.
+smallest values.  Similar documents share most of their sketch, and so also runs
+of successive sketch values.  Documents that share a run form candidate groups.
+Within a group the sketch of the union estimates the similarity, and the full
+shingle sets confirm or refute it.
 """
 
 from __future__ import annotations
@@ -67,24 +67,30 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
         sketch, "doc_id long, n_shingles long, digest string, sketch array<long>")
 
 
-def candidate_groups(sketched: DataFrame) -> DataFrame:
+def candidate_groups(sketched: DataFrame, percent: int) -> DataFrame:
     """``node`` and ``root`` of documents that may have a similar partner.
 
-    Inverted lists hold the documents in which two values are neighbours in
-    the sketch.  Of 64 values of a union, c missing on one side leave at least
-    63 - 2c such neighbours in common, so similar documents overlap in many
-    lists.  Each list links its documents to its first and last one only; a
-    link counts if at least a sixth of a document's lists agree on it.
+    Inverted lists hold the documents in which the same few values follow each
+    other in the sketch.  Documents that share any list are in one group,
+    whatever else the list holds.  The runs are as long as similar documents
+    surely share one: three values from a similarity of 0.75 on, two from 0.6
+    on.  In sets of up to eight shingles a single difference can break every
+    such run, so these sets are also listed by runs one shorter.
     """
-    neighbours = F.transform(F.sequence(F.lit(0), F.size("sketch") - 2),
-                             lambda at: F.xxhash64(F.get("sketch", at), F.get("sketch", at + 1)))
-    values = sketched.where(F.size("sketch") > 1).select(
-        "doc_id", F.size("sketch").alias("kept"), F.explode(neighbours).alias("value"))
-    ends = values.groupBy("value").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    return components(
-        values.join(ends, "value").select("doc_id", "kept", F.explode(F.array_distinct(F.array("first", "last"))).alias("other"))
-        .where("doc_id <> other").groupBy("doc_id", "other").agg(F.count("*").alias("n"), F.min("kept").alias("kept"))
-        .where("6 * n >= kept - 1").select(F.col("doc_id").alias("a"), F.col("other").alias("b")))
+    length = 3 if percent >= 75 else 2 if percent >= 60 else 1
+
+    def runs(size: int) -> F.Column:
+        return F.when(F.size("sketch") >= size, F.transform(
+            F.sequence(F.lit(0), F.size("sketch") - size),
+            lambda at: F.xxhash64(*(F.get("sketch", at + k) for k in range(size))))).otherwise(F.array().cast("array<bigint>"))
+
+    keys = runs(length)
+    if length > 1:
+        keys = F.when(F.size("sketch") <= 8, F.concat(keys, runs(length - 1))).otherwise(keys)
+    values = sketched.select("doc_id", F.explode(keys).alias("value"))
+    shared = values.groupBy("value").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    return components(values.join(shared, "value").where("doc_id <> first")
+                      .select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
 
 
 def padded(sets) -> np.ndarray:
@@ -231,7 +237,7 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     known = described.where("digest is not null and doc_id is not null")
     first = known.groupBy("digest").agg(F.min("doc_id").alias("first"))
     distinct = known.join(first.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    candidates = candidate_groups(distinct)
+    candidates = candidate_groups(distinct, percent)
     groups = candidates.union(candidates.select("root", "root").distinct()).toDF("doc_id", "grp").join(
         distinct.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles")), "doc_id")
     roots = components(confirmed_links(docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text"),

@@ -57,6 +57,16 @@ def test_near_copies_link_equal_and_similar_texts(spark, docs, monkeypatch, limi
     assert got == want
 
 
+def test_near_copies_follow_revisions_and_short_texts(spark):
+    words, short = prose(23, 1200), prose(24, 6)
+    rows = [(d, " ".join(words[10 * d:10 * d + 200])) for d in range(100)]
+    rows += [(200 + k, " ".join(prose(30 + k, 6))) for k in range(20)]
+    rows += [(300 + 2 * k, " ".join(prose(60 + k, 5))) for k in range(20)]
+    rows += [(301 + 2 * k, " ".join(prose(60 + k, 5) + short[:1])) for k in range(20)]
+    got = {r["doc_id"]: r["component_id"] for r in near_copies.near_copies(spark.createDataFrame(rows, DOC), words=2).collect()}
+    assert got == dict.fromkeys(range(100), 0) | {d: d for d in range(200, 220)} | {d: d - d % 2 for d in range(300, 340)}
+
+
 def test_link_sets_follows_chains():
     import numpy as np
     sets = [np.arange(k * 10, k * 10 + 100) for k in range(6)] + [np.arange(1000, 1050)]
