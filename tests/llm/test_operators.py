@@ -169,6 +169,20 @@ def test_benchmark_items_with_other_slots(spark):
     assert {(r["doc_id"], r["item_id"], r["verbatim"]) for r in got} == {(1, 7, True), (2, 7, False)}
 
 
+@pytest.mark.parametrize("old, new", [("12", "1,200"), ("for 3", "for 3.50"), ("sold", "quickly sold"),
+                                      (" that day in total?", ""), ("much did", "much money did")])
+def test_benchmark_items_with_words_added_or_missing(spark, old, new):
+    # A made-up question, edited, and edited with two names where it repeats one.
+    item = "On monday the baker Tom sold 12 loaves for 3 dollars each, so how much did Tom earn that day in total?"
+    edited = item.replace(old, new).replace("Tom", "Ann")
+    mixed = edited.replace("did Ann", "did Bob")
+    rows = [(1, f"Intro text. {edited} More."), (2, f"Intro text. {mixed} More."), (3, f"{mixed} {edited}"),
+            (4, f"{mixed} {mixed.replace('Ann', 'Cat').replace('Bob', 'Ann').replace('Cat', 'Bob')}")]
+    got = benchmark.find_benchmark_items(spark.createDataFrame(rows, DOC), spark.createDataFrame(
+        [(7, item)], "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["verbatim"]) for r in got} == {(1, False), (3, False)}
+
+
 def test_archives_round_trip(spark, tmp_path):
     rows = [(1, "http://a/ b", "x\r\n\r\ny"), (2, None, "x\r\n\r\ny"), (3, "u", None), (4, "u", ""), (5, "u", "é")]
     archives.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), str(tmp_path / "w"))
