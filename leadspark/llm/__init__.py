@@ -13,4 +13,7 @@ Each module holds one operator that takes and returns DataFrames, and the
 * ``chat``          - chat templates for differently shaped records
 * ``lines``         - line-frequency quality rules
 * ``archives``      - web archives with repeated payloads stored once
+* ``personal``      - personal data in known formats and trusted contexts
+* ``variants``      - spelling variants one letter apart
+* ``whitening``     - embeddings along their principal components
 """
