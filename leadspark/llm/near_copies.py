@@ -2,9 +2,10 @@
 
 One hash function orders all word shingles, and a document's sketch keeps its
 smallest values.  Similar documents share most of their sketch, and so also runs
-of successive sketch values.  Documents that share a run form candidate groups.
-Within a group the sketch of the union estimates the similarity, and the full
-shingle sets confirm or refute it.
+of successive sketch values.  Inverted lists of such runs bring documents together,
+and the sketch of the union estimates their similarity.  Only texts of documents
+with a likely partner are then moved, for their full shingle sets to confirm or
+refute it.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ SKETCH = 64
 MARGIN = 0.25
 #: Shingles that one task compares at a time; larger candidate groups are divided.
 GROUP_SHINGLES = 4_000_000
+#: Documents of an inverted list whose sketches one task compares at a time; longer lists are divided.
+LIST_DOCS = 20_000
 
 
 def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
@@ -67,15 +70,13 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
         sketch, "doc_id long, n_shingles long, digest string, sketch array<long>")
 
 
-def candidate_groups(sketched: DataFrame, percent: int) -> DataFrame:
-    """``node`` and ``root`` of documents that may have a similar partner.
+def inverted_lists(sketched: DataFrame, percent: int) -> DataFrame:
+    """``value`` and ``doc_id``: each document under the runs of values that follow each other in its sketch.
 
-    Inverted lists hold the documents in which the same few values follow each
-    other in the sketch.  Documents that share any list are in one group,
-    whatever else the list holds.  The runs are as long as similar documents
-    surely share one: three values from a similarity of 0.75 on, two from 0.6
-    on.  In sets of up to eight shingles a single difference can break every
-    such run, so these sets are also listed by runs one shorter.
+    The runs are as long as similar documents surely share one: three values
+    from a similarity of 0.75 on, two from 0.6 on.  In sets of up to eight
+    shingles a single difference can break every such run, so these sets are
+    also listed by runs one shorter.
     """
     length = 3 if percent >= 75 else 2 if percent >= 60 else 1
 
@@ -87,10 +88,65 @@ def candidate_groups(sketched: DataFrame, percent: int) -> DataFrame:
     keys = runs(length)
     if length > 1:
         keys = F.when(F.size("sketch") <= 8, F.concat(keys, runs(length - 1))).otherwise(keys)
-    values = sketched.select("doc_id", F.explode(keys).alias("value"))
+    return sketched.select(F.explode(keys).alias("value"), "doc_id")
+
+
+def likely_pairs(pairs: DataFrame, brief: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` whose sketches allow for the similarity limit."""
+    def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            one, other = (padded(batch.column(c).to_pylist()) for c in ("one", "other"))
+            likely = union_estimates(one, other) >= percent / 100 - MARGIN
+            yield batch.select(["a", "b"]).filter(pa.array(likely))
+
+    of = lambda key, name: brief.select(F.col("doc_id").alias(key), F.col("sketch").alias(name))
+    return pairs.join(of("a", "one"), "a").join(of("b", "other"), "b").mapInArrow(estimate, "a long, b long")
+
+
+def likely_in_lists(lists: DataFrame, brief: DataFrame, percent: int, limit: int) -> DataFrame:
+    """Links ``(a, b)`` that join all documents of each list that are likely similar, directly or through others.
+
+    Lists with the same members are compared once.  Long lists are cut into
+    blocks of about ``limit`` documents, and every two blocks meet in one task.
+    """
+    member = F.xxhash64("doc_id").cast("decimal(38,0)")
+    same = lists.groupBy("value").agg(F.count("*").alias("n"), F.sum(member).alias("sign"))
+    kept = same.groupBy("n", "sign").agg(F.min("value").alias("value")).withColumn("blocks", F.ceil(F.col("n") * 2 / limit).cast("long"))
+    block, blocks = F.pmod(F.xxhash64("doc_id"), F.col("blocks")), F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
+    meeting = F.transform(blocks, lambda k: F.xxhash64("value", F.least(k, block), F.greatest(k, block)))
+    placed = stored(lists.join(kept, "value").select("doc_id", F.explode(meeting).alias("place")), "placed-lists")
+    parts = -(-4 * placed.count() // limit)
+
+    def link(part: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        for _, own in part.sort_values(["place", "doc_id"]).groupby("place"):
+            ids = own["doc_id"].to_numpy()
+            found.append(pd.DataFrame({"a": ids, "b": ids[link_sets(list(own["sketch"]), percent, exact=False)]}))
+        return pd.concat(found)
+
+    return (placed.join(brief, "doc_id").groupBy(F.pmod("place", F.lit(parts)).alias("part"))
+            .applyInPandas(link, "a long, b long").where("a <> b"))
+
+
+def candidate_groups(sketched: DataFrame, percent: int, limit: int = LIST_DOCS) -> DataFrame:
+    """``node`` and ``root`` of documents that are likely similar, directly or through others.
+
+    Each list's documents are first compared with its smallest one, which
+    joins most copies.  Lists that still hold documents of different groups
+    are then compared in full.
+    """
+    brief = sketched.select("doc_id", F.transform("sketch", lambda v: F.shiftright(v, 32).cast("int")).alias("sketch"))
+    values = inverted_lists(sketched, percent)
     shared = values.groupBy("value").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    return components(values.join(shared, "value").where("doc_id <> first")
-                      .select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
+    lists = stored(values.join(shared.select("value", "first"), "value"), "lists")
+    pairs = lists.where("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b")).distinct()
+    near = stored(likely_pairs(pairs, brief, percent), "likely-pairs")
+    roots = components(near)
+    placed = lists.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+    open_ = placed.groupBy("value").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n")).where(
+        "low < high and n > 2")
+    rest = stored(lists.select("value", "doc_id").join(open_.select("value"), "value"), "open-lists")
+    return roots if rest.isEmpty() else components(near.union(likely_in_lists(rest, brief, percent, limit)))
 
 
 def padded(sets) -> np.ndarray:
@@ -115,9 +171,10 @@ def union_estimates(one: np.ndarray, others: np.ndarray) -> np.ndarray:
     return (shared & within).sum(axis=1) / np.maximum(1, (new & within).sum(axis=1))
 
 
-def link_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
+def link_sets(sets: list[np.ndarray], percent: int, exact: bool = True) -> np.ndarray:
     """The first member of each set's component under the similarity limit.
 
+    If not ``exact``, the sets are sketches and their estimates decide.
     A breadth-first search over the links; sets already reached are never
     compared again, so a group of n near copies takes about n comparisons.
     """
@@ -153,6 +210,10 @@ def link_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
             overlap = np.bincount(order[at], minlength=len(members))
             near = members[(overlap * 2 >= np.minimum(kept[members], kept[one])) & open_[members]]
             near = near[union_estimates(sketch[one], sketch[near]) >= percent / 100 - MARGIN] if len(near) else near
+            if not exact:
+                open_[near], root[near] = False, first
+                queue.extend(near.tolist())
+                continue
             for other in near.tolist():
                 shared = len(np.intersect1d(sets[one], sets[other], assume_unique=True))
                 if 100 * shared >= percent * (size[one] + size[other] - shared):
@@ -236,7 +297,7 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     described = stored(sketches(docs, words), "sketches")
     known = described.where("digest is not null and doc_id is not null")
     first = known.groupBy("digest").agg(F.min("doc_id").alias("first"))
-    distinct = known.join(first.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    distinct = stored(known.join(first.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi"), "distinct-sketches")
     candidates = candidate_groups(distinct, percent)
     groups = candidates.union(candidates.select("root", "root").distinct()).toDF("doc_id", "grp").join(
         distinct.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles")), "doc_id")

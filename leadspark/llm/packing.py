@@ -215,7 +215,11 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, capacity:
     an empty result; columns besides ``doc_id`` and ``text`` are ignored.
     """
     path = str(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / TOKENIZER)
-    return pack(stored(token_pieces(docs, path, capacity, with_ids), "token-pieces"), capacity)
+    pieces = token_pieces(docs, path, capacity, with_ids)
+    if not with_ids:
+        return pack(stored(pieces, "token-pieces"), capacity)
+    pieces = stored(pieces.withColumn("key", F.monotonically_increasing_id()), "token-pieces")
+    return pack(pieces.drop("ids"), capacity).join(pieces.select("key", "ids"), "key").drop("key")
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,7 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from .common import BLANKS, BLOCK_BYTES, blocks, hash_words, long, parted, read, split_words, stored, window_hashes
+from .common import BLANKS, blocks, hash_words, long, parted, read, split_words, stored, window_hashes
+
+#: Text that is hashed at a time; the windows' arrays take about fifteen times as much.
+BLOCK_BYTES = 2 << 20
 
 
 def squeezed(docs: DataFrame) -> DataFrame:
@@ -106,7 +109,7 @@ def _windows(docs: DataFrame, shorter: int | None, length: int, final: int) -> D
     window of the level before, listed in the column ``windows``.
     """
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, "text") if shorter is None else texts_of(batches):
+        for block in blocks(batches, "text", BLOCK_BYTES) if shorter is None else texts_of(batches):
             words, bounds = split_words(block.column("text"))
             hashes = hash_words(words)
             if shorter is None:
@@ -181,7 +184,7 @@ def remove_passages(docs: DataFrame, length: int = 50, start: int = 25) -> DataF
     listed = squeezed(listed).join(lists, "doc_id", "left").select(*docs.columns, "windows")
     others = others.withColumn("windows", F.lit(None).cast("array<long>"))
     return listed.mapInArrow(lambda found: cut(texts_of(found)), schema).union(
-        others.mapInArrow(lambda found: cut(blocks(found, "text")), schema))
+        others.mapInArrow(lambda found: cut(blocks(found, "text", BLOCK_BYTES)), schema))
 
 
 def _without(text: str, gone: np.ndarray) -> str:
