@@ -43,8 +43,8 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack what is left into sequences of 4096 tokens."""
-    return pack_documents(docs)
+    """Pack what is left into sequences of 4096 tokens; each piece has its token ids and its place."""
+    return pack_documents(docs, with_ids=True)
 
 
 STAGES = [("language", identify), ("near copies", drop_near_copies), ("passages", cut_passages),
