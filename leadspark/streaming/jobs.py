@@ -1,18 +1,11 @@
 """Structured Streaming versions of intake, changes, sessions and quotas.
 
-The command streams are file streams of Parquet command logs; rows arrive in
-``seq`` order.  Intake, changes and sessions run the batch jobs on each
-micro-batch inside ``foreachBatch``.  Their carried state (agent loads,
-changed leads, sessions, and the highest processed seq) is written under
-``state/batch_id=<id>``; a micro-batch reads the state of the latest earlier
-batch and writes its own outputs under folders named by its batch id, so a
-batch that Spark repeats after a failure overwrites its own output and
-nothing is lost or doubled.  Rows at or below the highest processed seq are
-repeats and are skipped.
-
-Quotas use ``applyInPandasWithState``: per client, the open window of each
-quota and the last seq seen are kept in the state store, checkpointed with
-the query.
+The command streams are file streams of Parquet command logs.  Each
+micro-batch runs the batch jobs inside ``foreachBatch`` on the state that
+:mod:`.progress` hands it, and writes its outputs and the new state under
+folders named by its batch id.  A micro-batch that Spark repeats after a
+failure overwrites its own output, repeated commands change nothing, and
+commands that arrive late take the stream back to the state before them.
 """
 
 from __future__ import annotations
@@ -23,13 +16,13 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from .. import schemas
 from ..operators import leads as lead_ops
 from ..operators import quota as quota_ops
 from ..operators import sessions as session_ops
 from ..sources import tables as src
+from .progress import NOTHING, Step, exists, is_folder, result, steps
 
 
 def command_stream(spark: SparkSession, folder: str, name: str,
@@ -42,39 +35,11 @@ def command_stream(spark: SparkSession, folder: str, name: str,
     path = src.table_path(folder, name)
     stream = (spark.readStream.schema(spark.read.parquet(path).schema)
               .option("maxFilesPerTrigger", files_per_trigger))
-    if _is_folder(spark, path):
+    if is_folder(spark, path):
         return stream.parquet(path)
     return stream.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
 
 
-def _located(spark: SparkSession, path: str):
-    """The path and its own file system, whatever its scheme."""
-    jvm = spark.sparkContext._jvm
-    place = jvm.org.apache.hadoop.fs.Path(path)
-    return place, place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def _is_folder(spark: SparkSession, path: str) -> bool:
-    place, files = _located(spark, path)
-    return files.exists(place) and files.getFileStatus(place).isDirectory()
-
-
-def _write(df: DataFrame, root: str, part: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(os.path.join(root, part, f"batch_id={batch_id}"))
-
-
-def _previous_state(spark: SparkSession, root: str, part: str, batch_id: int):
-    """State written by the latest batch before ``batch_id``, or None."""
-    path = os.path.join(root, "state", part)
-    if not _is_folder(spark, path):
-        return None
-    states = spark.read.parquet(path)
-    prev = states.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
-    if prev is None:
-        return None
-    return states.where(F.col("batch_id") == prev).drop("batch_id")
-
-
 def _run(stream: DataFrame, handler, root: str) -> None:
     q = (stream.writeStream.foreachBatch(handler)
          .option("checkpointLocation", os.path.join(root, "checkpoint"))
@@ -93,38 +58,47 @@ def stream_intake(spark: SparkSession, folder: str, root: str,
     stored_tracker = t.tracker.withColumn("last_assigned_seq", F.lit(None).cast("long"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        state = _previous_state(spark, root, "tracker", batch_id)
-        tracker = stored_tracker if state is None else state.drop("max_seq")
-        max_seq = None if state is None else state.agg(F.max("max_seq")).first()[0]
-        new = src.distinct_seq(batch)
-        if max_seq is not None:
-            new = new.where(F.col("seq") > F.lit(max_seq))
-        r = lead_ops.create_leads(new, t.leads.limit(0), users, tracker, keep_seq=True)
-        _write(r.outcomes, root, "outcomes", batch_id)
-        _write(r.leads, root, "leads", batch_id)
-        _write(r.events, root, "events", batch_id)
-        _write(r.extra["outbox"], root, "outbox", batch_id)
-        _write(r.rejects, root, "rejects", batch_id)
-        top = new.agg(F.max("seq")).first()[0]
-        top = max_seq if top is None else (top if max_seq is None else max(top, max_seq))
-        _write(r.tracker.withColumn("max_seq", F.lit(top).cast("long")),
-               root, os.path.join("state", "tracker"), batch_id)
+        step = Step(spark, root, batch, batch_id)
+        state = step.state("tracker")
+        r = lead_ops.create_leads(step.rows, t.leads.limit(0), users,
+                                  stored_tracker if state is None else state, keep_seq=True)
+        step.write(r.outcomes, "outcomes")
+        step.write(r.leads, "leads")
+        step.write(r.events, "events")
+        step.write(r.extra["outbox"], "outbox")
+        step.write(r.rejects, "rejects")
+        step.write(r.tracker, os.path.join("state", "tracker"))
+        step.done(step.rows.agg(F.max("seq")).first()[0])
 
     _run(command_stream(spark, folder, "lead_intake", files_per_trigger), handle, root)
-    return spark.read.parquet(os.path.join(root, "outcomes")).drop("batch_id")
+    return result(spark, root, "outcomes")
 
 
 # ----------------------------------------------------------------- changes
 
 
+def latest_version(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The newest complete version of a table that ``stream_changes`` has written under ``root``."""
+    return spark.read.parquet(os.path.join(root, "versions", str(_versions(spark, root) - 1), name))
+
+
+def _versions(spark: SparkSession, root: str) -> int:
+    """How many versions are complete: the last of their tables has been written to its end."""
+    count = 0
+    while exists(spark, os.path.join(root, "versions", str(count), "activity_logs", "_SUCCESS")):
+        count += 1
+    return count
+
+
 def stream_changes(spark: SparkSession, folder: str, root: str,
                    files_per_trigger: int = 1) -> DataFrame:
     """Apply patches and deletions in seq order, whichever log arrives first.
 
-    Each log's progress is kept.  A micro-batch applies the commands up to the
-    lower of the two and carries the others over; what is left when the input
-    ends is applied last.  Then the resulting ``leads`` and ``activity_logs``
-    are written under ``root``.  Returns the outcome of every command.
+    A micro-batch applies the commands up to the lower progress of the two
+    logs, and the others keep waiting, also across restarts.  When the input
+    ends, the waiting ones are applied to a copy of the state, and the resulting
+    ``leads``, ``activity_logs`` and tracker loads are written as a new version
+    (see ``latest_version``).  Returns the outcome of every command so far.
     """
     t = src.Tables(spark, folder)
     users, base_leads = t.users, t.leads
@@ -135,7 +109,6 @@ def stream_changes(spark: SparkSession, folder: str, root: str,
     deletes = command_stream(spark, folder, "lead_deletes", files_per_trigger).select(
         F.lit("delete").alias("kind"), "seq", "ts", "actor_id", "lead_id",
         *[F.lit(None).cast("string").alias(c) for c in patch_cols[4:]])
-    stream = patches.unionByName(deletes)
 
     def current_leads(overlay: DataFrame | None) -> DataFrame:
         if overlay is None:
@@ -143,27 +116,14 @@ def stream_changes(spark: SparkSession, folder: str, root: str,
         return (base_leads.join(overlay.select("id"), "id", "left_anti")
                 .unionByName(overlay.where(~F.col("_deleted")).select(*lead_cols)))
 
-    def apply(batch: DataFrame | None, step: int) -> None:
-        overlay = _previous_state(spark, root, "leads", step)
-        tracker = _previous_state(spark, root, "tracker", step)
-        progress = _previous_state(spark, root, "progress", step)
-        waiting = _previous_state(spark, root, "waiting", step)
-        seen = progress.first() if progress is not None else None
+    def apply(ready: DataFrame, overlay: DataFrame | None, tracker: DataFrame | None) -> dict[str, DataFrame]:
+        """Outcomes, events and rejects of the commands, and the state after them."""
+        ready = lead_ops.materialize(ready)
         tracker = t.tracker if tracker is None else tracker
-        rows = batch if waiting is None else waiting if batch is None else batch.unionByName(waiting)
-        if seen is not None and seen["applied"] is not None:
-            rows = rows.where(F.col("seq") > F.lit(seen["applied"]))
-        rows = lead_ops.materialize(src.distinct_seq(rows))
-        top = dict(rows.groupBy("kind").agg(F.max("seq")).collect())
-        reached = {kind: max(top.get(kind, -1), seen[kind] if seen is not None else -1)
-                   for kind in ("patch", "delete")}
-        upto = max(reached.values()) if batch is None else min(reached.values())
-        ready = rows.where(F.col("seq") <= upto)
-        current = current_leads(overlay)
         pat = ready.where(F.col("kind") == "patch").select(*patch_cols)
         dele = ready.where(F.col("kind") == "delete").select("seq", "ts", "actor_id", "lead_id")
         named = ready.select(F.col("lead_id").alias("id")).distinct()
-        current = lead_ops.materialize(current.join(named, "id", "left_semi"))
+        current = lead_ops.materialize(current_leads(overlay).join(named, "id", "left_semi"))
         first = lead_ops.delete_leads(dele, current, users, t.activity_logs.limit(0),
                                       tracker).extra["deleted_at"]
         pr = lead_ops.patch_leads(pat, current, users, tracker, deleted_at=first)
@@ -172,37 +132,41 @@ def stream_changes(spark: SparkSession, folder: str, root: str,
         out = (pr.outcomes.select("seq", F.lit("patch").alias("kind"), "outcome", "lead_id")
                .unionByName(dr.outcomes.select("seq", F.lit("delete").alias("kind"),
                                                "outcome", "lead_id")))
-        _write(out, root, "outcomes", step)
-        _write(pr.events.unionByName(dr.events), root, "events", step)
-        _write(pr.rejects, root, "rejects_patches", step)
-        _write(dr.rejects, root, "rejects_deletes", step)
         gone = dr.outcomes.where(F.col("outcome") == "deleted").select(
             F.col("lead_id").alias("id"), F.lit(True).alias("_gone")).distinct()
         changed = patched.join(gone, "id", "left").withColumn(
             "_deleted", F.coalesce("_gone", F.lit(False))).drop("_gone")
         if overlay is not None:
             changed = overlay.join(changed.select("id"), "id", "left_anti").unionByName(changed)
-        _write(changed, root, os.path.join("state", "leads"), step)
-        _write(dr.tracker, root, os.path.join("state", "tracker"), step)
-        _write(rows.where(F.col("seq") > upto), root, os.path.join("state", "waiting"), step)
-        _write(spark.createDataFrame([(reached["patch"], reached["delete"], upto)],
-                                     "patch long, delete long, applied long"),
-               root, os.path.join("state", "progress"), step)
-
-    # Micro-batches take the even steps; the odd one after the last is for
-    # what was still waiting when the input ended.
-    _run(stream, lambda batch, batch_id: apply(batch, 2 * batch_id), root)
-    done = spark.read.parquet(os.path.join(root, "state", "progress")).agg(F.max("batch_id")).first()[0]
-    if done % 2 == 0:
-        apply(None, done + 1)
-        done += 1
-    overlay = _previous_state(spark, root, "leads", done + 1)
-    _write(current_leads(overlay), root, "leads", done)
-    events = spark.read.parquet(os.path.join(root, "events")).select(*t.activity_logs.columns)
-    removed = overlay.where("_deleted").select(F.col("id").alias("lead_id"))
-    _write(t.activity_logs.unionByName(events).join(removed, "lead_id", "left_anti")
-           .select(*t.activity_logs.columns), root, "activity_logs", done)
-    return spark.read.parquet(os.path.join(root, "outcomes")).drop("batch_id")
+        return {"outcomes": out, "events": pr.events.unionByName(dr.events), "rejects_patches": pr.rejects,
+                "rejects_deletes": dr.rejects, "state/leads": changed, "state/tracker": dr.tracker}
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        step = Step(spark, root, batch, batch_id)
+        top = dict(batch.groupBy("kind").agg(F.max("seq")).collect())
+        reached = {kind: max(top.get(kind, NOTHING), NOTHING if step.last is None else step.last[kind])
+                   for kind in ("patch", "delete")}
+        upto = min(reached.values())
+        for part, df in apply(step.rows.where(F.col("seq") <= upto), step.state("leads"), step.state("tracker")).items():
+            step.write(df, part)
+        step.done(upto, **reached)
+
+    _run(patches.unionByName(deletes), handle, root)
+    found = steps(spark, root)
+    last = max(found)
+    state = lambda part: spark.read.parquet(os.path.join(root, "state", part, f"batch_id={last}"))
+    waiting = src.distinct_seq(spark.read.parquet(os.path.join(root, "received")).drop("batch_id")
+                               .where(F.col("seq") > found[last]["applied"]))
+    end = {part: lead_ops.materialize(df) for part, df in apply(waiting, state("leads"), state("tracker")).items()}
+    version = os.path.join(root, "versions", str(_versions(spark, root)))
+    put = lambda df, name: df.write.mode("overwrite").parquet(os.path.join(version, name))
+    put(current_leads(end["state/leads"]), "leads")
+    put(end["state/tracker"], "agent_assignment_tracker")
+    events = result(spark, root, "events").unionByName(end["events"]).select(*t.activity_logs.columns)
+    removed = end["state/leads"].where("_deleted").select(F.col("id").alias("lead_id"))
+    put(t.activity_logs.unionByName(events).join(removed, "lead_id", "left_anti").select(*t.activity_logs.columns),
+        "activity_logs")
+    return result(spark, root, "outcomes").unionByName(end["outcomes"])
 
 
 # ---------------------------------------------------------------- sessions
@@ -215,73 +179,65 @@ def stream_sessions(spark: SparkSession, folder: str, root: str,
     users = t.users
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        state = _previous_state(spark, root, "sessions", batch_id)
-        store = t.refresh_tokens if state is None else state.drop("max_seq")
-        max_seq = None if state is None else state.agg(F.max("max_seq")).first()[0]
-        rows = src.distinct_seq(batch)
-        if max_seq is not None:
-            rows = rows.where(F.col("seq") > F.lit(max_seq))
-        r = session_ops.apply_sessions(rows, store, users)
-        _write(r["events"], root, "events", batch_id)
-        _write(r["rejects"], root, "rejects", batch_id)
-        top = rows.agg(F.max("seq")).first()[0]
-        top = max_seq if top is None else (top if max_seq is None else max(top, max_seq))
-        _write(r["refresh_tokens"].withColumn("max_seq", F.lit(top).cast("long")),
-               root, os.path.join("state", "sessions"), batch_id)
+        step = Step(spark, root, batch, batch_id)
+        state = step.state("sessions")
+        r = session_ops.apply_sessions(step.rows, t.refresh_tokens if state is None else state, users)
+        step.write(r["events"], "events")
+        step.write(r["rejects"], "rejects")
+        step.write(r["refresh_tokens"], os.path.join("state", "sessions"))
+        step.done(step.rows.agg(F.max("seq")).first()[0])
 
     _run(command_stream(spark, folder, "session_events", files_per_trigger), handle, root)
-    state = spark.read.parquet(os.path.join(root, "state", "sessions"))
-    last = state.agg(F.max("batch_id")).first()[0]
-    return (state.where(F.col("batch_id") == last)
-            .select(*session_ops.SESSION_COLS))
+    last = max(steps(spark, root))
+    return spark.read.parquet(os.path.join(root, "state", "sessions", f"batch_id={last}")).select(*session_ops.SESSION_COLS)
 
 
 # ------------------------------------------------------------------ quotas
 
-_QUOTA_OUT = "seq long, client string, allowed boolean, limiter string"
-_QUOTA_STATE = ("api_end long, api_count long, auth_end long, auth_count long, "
-                "last_seq long")
+_WINDOWS = "client string, api_end long, api_count long, auth_end long, auth_count long"
+_COLUMNS = [c.split()[0] for c in _WINDOWS.split(", ")]
 
 
 def stream_request_quota(spark: SparkSession, folder: str, root: str,
                          files_per_trigger: int = 1,
                          api_limit: int = schemas.API_LIMIT,
                          auth_limit: int = schemas.AUTH_LIMIT) -> DataFrame:
-    """Per-client quota decisions from the request stream, each emitted once."""
-    folder_fn = quota_ops.window_folder(quota_ops.WINDOW_US)
-
-    def decide(key, batches, state):
-        if state.exists:
-            api_end, api_n, auth_end, auth_n, last = state.get
+    """Per-client quota decisions from the request stream, each counted once."""
+    fold = quota_ops.window_folder(quota_ops.WINDOW_US)
+
+    def decide(rows: pd.DataFrame, windows: pd.DataFrame) -> pd.DataFrame:
+        """Decisions on one client's requests, and a last row (without seq) with its windows after them."""
+        if len(windows):
+            client, *open_ = (None if pd.isna(x) else x for x in windows.iloc[0][_COLUMNS])
+            api_end, api_n, auth_end, auth_n = open_
         else:
-            api_end, api_n, auth_end, auth_n, last = None, 0, None, 0, None
-        pdf = pd.concat(list(batches), ignore_index=True)
-        pdf = pdf.drop_duplicates("seq").sort_values("seq")
-        if last is not None:
-            pdf = pdf[pdf["seq"] > last]
-        if len(pdf) == 0:
-            return
-        cls = pdf["_class"].to_numpy()
-        ts = pdf["_tsu"].to_numpy()
-        limiter = np.array([None] * len(pdf), dtype=object)
+            client, api_end, api_n, auth_end, auth_n = rows["client"].iloc[0], None, 0, None, 0
+        rows = rows.sort_values("seq")
+        cls, ts = rows["_class"].to_numpy(), rows["_tsu"].to_numpy()
+        limiter = np.array([None] * len(rows), dtype=object)
         counted = np.flatnonzero(pd.notna(cls))
-        api_flags, api_end, api_n = folder_fn(ts[counted], api_limit, api_end, api_n)
-        limiter[counted[api_flags]] = "api"
-        auth_rows = counted[~api_flags & (cls[counted] == "auth")]
-        auth_flags, auth_end, auth_n = folder_fn(ts[auth_rows], auth_limit, auth_end, auth_n)
-        limiter[auth_rows[auth_flags]] = "auth"
-        state.update((api_end, api_n, auth_end, auth_n, int(pdf["seq"].max())))
-        yield pd.DataFrame({"seq": pdf["seq"].to_numpy(), "client": pdf["client"].to_numpy(),
-                            "allowed": [x is None for x in limiter], "limiter": limiter})
-
-    stream = command_stream(spark, folder, "requests", files_per_trigger).select(
-        "seq", "client", F.unix_micros("ts").alias("_tsu"),
-        quota_ops.path_class(F.col("path")).alias("_class"))
-    decided = stream.groupBy("client").applyInPandasWithState(
-        decide, _QUOTA_OUT, _QUOTA_STATE, "append", GroupStateTimeout.NoTimeout)
-    out = os.path.join(root, "decisions")
-    q = (decided.writeStream.format("parquet").outputMode("append")
-         .option("path", out).option("checkpointLocation", os.path.join(root, "checkpoint"))
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    return spark.read.parquet(out)
+        flags, api_end, api_n = fold(ts[counted], api_limit, api_end, api_n)
+        limiter[counted[flags]] = "api"
+        auth = counted[~flags & (cls[counted] == "auth")]
+        flags, auth_end, auth_n = fold(ts[auth], auth_limit, auth_end, auth_n)
+        limiter[auth[flags]] = "auth"
+        whole = lambda values: pd.array(values, dtype="Int64")
+        none = [None] * len(rows)
+        return pd.DataFrame({"seq": whole([*rows["seq"], None]), "limiter": [*limiter, None], "client": client,
+                             "api_end": whole([*none, api_end]), "api_count": whole([*none, api_n]),
+                             "auth_end": whole([*none, auth_end]), "auth_count": whole([*none, auth_n])})
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        step = Step(spark, root, batch, batch_id)
+        windows = step.state("windows")
+        windows = spark.createDataFrame([], _WINDOWS) if windows is None else windows
+        found = lead_ops.materialize(step.rows.groupBy("client").cogroup(windows.groupBy("client")).applyInPandas(
+            decide, "seq long, limiter string, " + _WINDOWS))
+        step.write(found.where("seq is not null").select(
+            "seq", "client", F.col("limiter").isNull().alias("allowed"), "limiter"), "decisions")
+        step.write(found.where("seq is null").select(*_COLUMNS), os.path.join("state", "windows"))
+        step.done(step.rows.agg(F.max("seq")).first()[0])
+
+    _run(command_stream(spark, folder, "requests", files_per_trigger).select(
+        "seq", "client", F.unix_micros("ts").alias("_tsu"), quota_ops.path_class(F.col("path")).alias("_class")), handle, root)
+    return result(spark, root, "decisions")

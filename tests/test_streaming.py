@@ -17,9 +17,10 @@ from leadspark.streaming import jobs
 STORED = ["users", "leads", "activity_logs", "agent_assignment_tracker", "refresh_tokens"]
 
 
-def split_copy(source: str, log: str, parts: int = 3, folder: str | None = None) -> str:
+def split_copy(source: str, log: str, parts: int = 3, folder: str | None = None, same_time: bool = False) -> str:
     """A new folder with the stored tables and ``log`` cut into ``parts``
-    files by seq; one row of each part is repeated in the next part."""
+    files by seq; one row of each part is repeated in the next part.  With
+    ``same_time`` all files have one modification time, as after a copy."""
     if folder is None:
         folder = tempfile.mkdtemp(prefix="stream-in-")
         for name in STORED:
@@ -33,7 +34,10 @@ def split_copy(source: str, log: str, parts: int = 3, folder: str | None = None)
             chunk = pa.concat_tables([table.slice(cuts[i] - 1, 1), chunk])
         name = f"{log}.parquet" if i == 0 else f"{log}_{i}.parquet"
         pq.write_table(chunk, os.path.join(folder, name))
-        time.sleep(1.1)
+        if same_time:
+            os.utime(os.path.join(folder, name), (1_700_000_000, 1_700_000_000))
+        else:
+            time.sleep(1.1)
     return folder
 
 
@@ -43,7 +47,7 @@ def whole(spark, sf001):
 
 
 def test_stream_request_quota_equals_batch(spark, sf001, whole):
-    folder = split_copy(sf001, "requests")
+    folder = split_copy(sf001, "requests", same_time=True)
     root = tempfile.mkdtemp(prefix="stream-out-")
     got = jobs.stream_request_quota(spark, folder, root)
     want = quota.request_quota(whole.requests)
@@ -53,7 +57,7 @@ def test_stream_request_quota_equals_batch(spark, sf001, whole):
 
 
 def test_stream_intake_equals_batch(spark, sf001, whole):
-    folder = split_copy(sf001, "lead_intake")
+    folder = split_copy(sf001, "lead_intake", same_time=True)
     root = tempfile.mkdtemp(prefix="stream-out-")
     got = jobs.stream_intake(spark, folder, root)
     want = leads.create_leads(whole.lead_intake, whole.leads, whole.users, whole.tracker)
@@ -63,7 +67,7 @@ def test_stream_intake_equals_batch(spark, sf001, whole):
 
 
 def test_stream_sessions_equals_batch(spark, sf001, whole):
-    folder = split_copy(sf001, "session_events")
+    folder = split_copy(sf001, "session_events", same_time=True)
     root = tempfile.mkdtemp(prefix="stream-out-")
     got = jobs.stream_sessions(spark, folder, root)
     want = sessions.apply_sessions(whole.session_events, whole.refresh_tokens,
@@ -76,6 +80,12 @@ def test_stream_changes_loses_no_command(spark, sf001, whole, patch_files, delet
     folder = split_copy(sf001, "lead_patches", patch_files)
     split_copy(sf001, "lead_deletes", delete_files, folder)
     root = "file://" + tempfile.mkdtemp(prefix="stream-out-")
+    late = [os.path.join(folder, f"lead_deletes_{k}.parquet") for k in range(1, delete_files)]
+    for path in late:
+        os.rename(path, path + ".later")
+    jobs.stream_changes(spark, folder, root)
+    for path in late:
+        os.rename(path + ".later", path)
     got = jobs.stream_changes(spark, folder, root)
     first = leads.delete_leads(whole.lead_deletes, whole.leads, whole.users, whole.activity_logs,
                                whole.tracker).extra["deleted_at"]
@@ -84,6 +94,6 @@ def test_stream_changes_loses_no_command(spark, sf001, whole, patch_files, delet
                                  patched.tracker)
     want = patched.outcomes.select("seq", "outcome").union(deleted.outcomes.select("seq", "outcome"))
     assert sorted(got.select("seq", "outcome").collect()) == sorted(want.collect())
-    after = spark.read.parquet(os.path.join(root, "leads")).select("id", "status", "assigned_to")
+    after = jobs.latest_version(spark, root, "leads").select("id", "status", "assigned_to")
     assert sorted(after.collect(), key=str) == sorted(
         deleted.leads.select("id", "status", "assigned_to").collect(), key=str)
