@@ -7,7 +7,7 @@ expressions; no Python runs per row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from .display import ARROW, DASH
@@ -27,20 +27,25 @@ PAYLOAD_FIELDS = [
     ("role", "role"),
 ]
 
-# A key that no payload uses; it shows whether the text closed its wrapper.
-_END = "end of details"
+# Objects inside objects are indented down to this depth; deeper ones stay on one line.
+NESTING = 3
 
 
 def object_map(details: Column) -> Column:
     """``map<string, variant>`` of a JSON object text; NULL when the text is
-    not exactly one JSON object (or is NULL).
+    not exactly one JSON object (or is NULL).  Of a repeated key the last
+    value stays, which the session setting made here allows.
 
-    The text is parsed as one value inside a wrapper.  Text that closes the
-    wrapper early, such as two objects in a row, loses the wrapper's last key.
+    The text is parsed as the first of two list items, the second being the
+    text's own hash.  Text that closes the list early, or holds more than one
+    value, gives other items.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit('{"v":'), details, F.lit(f',"{_END}":1}}')))
-    whole = F.try_variant_get(wrapped, f"$['{_END}']", "int") == 1
-    return F.when(whole, F.try_variant_get(wrapped, "$.v", "map<string,variant>"))
+    own = F.hex(F.xxhash64(details))
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    items = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), details, F.lit(',"'), own, F.lit('"]'))), "$", "array<variant>")
+    whole = (F.size(items) == 2) & (F.try_variant_get(F.get(items, 1), "$", "string") == own)
+    return F.when(whole & F.schema_of_variant(F.get(items, 0)).startswith("OBJECT"),
+                  F.try_variant_get(F.get(items, 0), "$", "map<string,variant>"))
 
 
 def parse_ok(details: Column, m: Column) -> Column:
@@ -112,15 +117,34 @@ def summary(action: Column, m: Column) -> Column:
             .otherwise(F.array_join(pairs, ", ")))
 
 
+def _indented(v: Column, depth: int = 1) -> Column:
+    """A value as JSON whose inner lines are indented by two spaces a level."""
+    if depth > NESTING:
+        return F.to_json(v)
+    kind = F.schema_of_variant(v)
+    items = F.transform(F.try_variant_get(v, "$", "array<variant>"), lambda item: _indented(item, depth + 1))
+    return (F.when(kind.startswith("OBJECT"), _object_text(F.try_variant_get(v, "$", "map<string,variant>"), depth))
+            .when(kind.startswith("ARRAY"), _block(items, "[]", depth)).otherwise(F.to_json(v)))
+
+
+def _block(lines: Column, ends: str, depth: int) -> Column:
+    """Lines between brackets, one level deeper than ``depth``; just the brackets if there are none."""
+    inner, outer = "\n" + "  " * (depth + 1), "\n" + "  " * depth
+    return F.when(F.size(lines) == 0, F.lit(ends)).otherwise(
+        F.concat(F.lit(ends[0] + inner), F.array_join(lines, "," + inner), F.lit(outer + ends[1])))
+
+
+def _object_text(m: Column, depth: int = 0) -> Column:
+    return _block(F.transform(sorted_entries(m), lambda e: F.concat(
+        _json_string(e["key"]), F.lit(": "), _indented(e["value"], depth + 1))), "{}", depth)
+
+
 def timeline(action: Column, m: Column) -> Column:
     """Timeline text: ``from → to`` for status changes, else the object as
     JSON indented by two spaces; ``—`` when empty or unparseable.  ``m`` is
     the :func:`object_map` of the details."""
-    lines = F.transform(sorted_entries(m), lambda e: F.concat(
-        F.lit("  "), _json_string(e["key"]), F.lit(": "), F.to_json(e["value"])))
-    body = F.concat(F.lit("{\n"), F.array_join(lines, ",\n"), F.lit("\n}"))
     return (F.when(_empty(m), F.lit(DASH))
             .when(action == F.lit("STATUS_CHANGED"),
                   F.concat(_template_value(m, "from"), F.lit(ARROW),
                            _template_value(m, "to")))
-            .otherwise(body))
+            .otherwise(_object_text(m)))
