@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import activity, history, quality, quota, reports, search
+from ..operators import activity, duplicates, history, quality, quota, reports, search
 from ..sources import tables as src
 
 DEFAULT_TERM = "an"
@@ -215,6 +215,10 @@ def find_orphans(spark, folder):
     return quality.find_orphans(_stored(spark, folder))
 
 
+def duplicate_leads(spark, folder):
+    return duplicates.duplicate_leads(_t(spark, folder).leads)
+
+
 def status_history(spark, folder):
     t = _t(spark, folder)
     return history.status_history(t.leads, t.activity_logs)
