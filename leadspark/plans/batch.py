@@ -52,8 +52,10 @@ def _tag(df: DataFrame, source: str) -> DataFrame:
 
 
 def apply_command_batch(spark: SparkSession, input_folder: str,
-                        output_folder: str) -> BatchResult:
-    t = src.Tables(spark, input_folder)
+                        output_folder: str, stored_folder: str | None = None) -> BatchResult:
+    """Apply the command logs of ``input_folder`` to its stored tables, or to
+    those of ``stored_folder``; the next tables go to ``output_folder``."""
+    t = src.Tables(spark, input_folder, stored_folder)
     tmp = os.path.join(output_folder, "_phases")
 
     # Phase 1: users.

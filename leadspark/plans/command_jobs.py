@@ -11,9 +11,9 @@ import os
 
 from pyspark.sql import functions as F
 
-from ..operators import (access, assignment, detail, leads, quota, reports, sessions,
+from ..operators import (access, assignment, detail, handover, leads, quota, reports, sessions,
                          users)
-from ..plans import batch, ingest
+from ..plans import batch, ingest, nightly
 from ..session import run_dir
 from ..sources import archive
 from ..sources import tables as src
@@ -189,6 +189,20 @@ def dashboard_snapshot(spark, folder):
                        run_dir(spark, "dashboard_snapshot"), "dashboard")
 
 
+def hand_over_leads(spark, folder):
+    t = _t(spark, folder)
+    r = handover.hand_over_leads(t.leads, t.users, t.tracker)
+    out = run_dir(spark, "hand_over_leads")
+    batch.write(r.leads, out, "leads")
+    batch.write(r.tracker, out, "agent_assignment_tracker")
+    batch.write(t.activity_logs.unionByName(r.events.select(*t.activity_logs.columns)), out, "activity_logs")
+    return r.moves
+
+
+def nightly_close(spark, folder):
+    return nightly.nightly_close(spark, folder, run_dir(spark, "nightly_close"))
+
+
 def archive_activity(spark, folder):
     logs = _t(spark, folder).activity_logs
     return archive.archive_activity(logs, os.path.join(run_dir(spark, "archive"),

@@ -37,14 +37,15 @@ def ingest_snapshot(spark: SparkSession, input_folder: str,
         bad_path = os.path.join(output_folder, "quarantine", f"{name}.parquet")
         clean.write.mode("overwrite").parquet(clean_path)
         bad.write.mode("overwrite").parquet(bad_path)
-        summary.append((name, spark.read.parquet(clean_path), spark.read.parquet(bad_path)))
+        summary.append((name, df, spark.read.parquet(clean_path), spark.read.parquet(bad_path)))
     parts = []
-    for name, clean, bad in summary:
+    for name, df, clean, bad in summary:
+        a = df.agg(F.count(F.lit(1)).alias("rows_read"))
         c = clean.agg(F.count(F.lit(1)).alias("rows_clean"))
         b = bad.agg(F.count(F.lit(1)).alias("rows_quarantined"))
-        # Two one-row counts side by side.
-        parts.append(c.crossJoin(b).select(
+        # One-row counts side by side.
+        parts.append(a.crossJoin(c).crossJoin(b).select(
             F.lit(name).alias("table_name"),
-            (F.col("rows_clean") + F.col("rows_quarantined")).cast("long").alias("rows_read"),
+            F.col("rows_read").cast("long"),
             F.col("rows_clean").cast("long"), F.col("rows_quarantined").cast("long")))
     return reduce(DataFrame.unionByName, parts)

@@ -56,18 +56,22 @@ def read_commands(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy access to every table of one snapshot folder."""
+    """Lazy access to every table of one snapshot folder.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    The stored tables may lie in a folder of their own, ``stored``.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, stored: str | None = None):
         self.spark = spark
         self.folder = folder
+        self.stored = stored or folder
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in schemas.STORED:
-            return read_table(self.spark, self.folder, name)
+            return read_table(self.spark, self.stored, name)
         if name in schemas.COMMANDS:
             return read_commands(self.spark, self.folder, name)
         if name == "tracker":
-            return read_table(self.spark, self.folder,
+            return read_table(self.spark, self.stored,
                               "agent_assignment_tracker")
         raise AttributeError(name)
