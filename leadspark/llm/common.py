@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
 from collections.abc import Iterable, Iterator
 
@@ -55,12 +56,25 @@ def parted(docs: DataFrame, ids: DataFrame, most_bits: int = 1 << 28) -> tuple[D
     return marked.where(found).select(*docs.columns), marked.where(~found).select(*docs.columns)
 
 
+def give_back() -> None:
+    """Return freed memory to the system.
+
+    A Python worker lives on after its task and serves later stages.  What it
+    has freed but still holds would add up beside the executor's own heap.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def blocks(batches: Iterable[pa.RecordBatch], column: str,
            max_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that ``column`` holds at most ``max_bytes`` each.
 
     A single longer text is a block of its own.
     """
+    give_back()
     for batch in batches:
         size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0)
                          .to_numpy(zero_copy_only=False).astype(np.int64))
@@ -70,6 +84,7 @@ def blocks(batches: Iterable[pa.RecordBatch], column: str,
             end = max(start + 1, int(np.searchsorted(size, before + max_bytes, "right")))
             yield batch.slice(start, end - start)
             start = end
+    give_back()
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
