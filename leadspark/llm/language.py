@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from .common import blocks, read
+from .common import blocks, give_back, read
 
 UNKNOWN = "und"
 DEPTH = 5
@@ -55,7 +55,7 @@ class ContextTrees:
     def fit(cls, texts: list[str], languages: list[str], depth: int = DEPTH) -> ContextTrees:
         names = sorted(set(languages))
         data, bounds = _bytes(pa.array(texts, pa.string()))
-        of = np.repeat(np.searchsorted(names, languages), np.diff(bounds)) if names else np.empty(0, np.int64)
+        of = np.repeat(np.searchsorted(names, languages).astype(np.int32), np.diff(bounds)) if names else np.empty(0, np.int32)
         used = np.unique(data)
         symbol = np.zeros(256, np.int64)
         symbol[used] = np.arange(1, len(used) + 1)
@@ -135,7 +135,10 @@ def fit_languages(labelled: DataFrame, rows_per_language: int = 400, max_bytes:
     rows = likely.withColumn("_nth", F.row_number().over(order)).where(
         F.col("_nth") <= rows_per_language).select("text", "lang").toPandas()
     rows = rows.sort_values(["lang", "text"])
-    return ContextTrees.fit(rows["text"].tolist(), rows["lang"].tolist())
+    give_back()
+    model = ContextTrees.fit(rows["text"].tolist(), rows["lang"].tolist())
+    give_back()
+    return model
 
 
 def identify_languages(docs: DataFrame, model: ContextTrees) -> DataFrame:
