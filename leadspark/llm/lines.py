@@ -1,8 +1,8 @@
 """Quality rules: repetition inside a document, and lines that a whole host repeats.
 
 Normalised lines are hashed, and the documents that hold each are counted per
-host.  Lines above the limit are page furniture.  A document of which too
-little remains without them is rejected.  Only DataFrame functions are used.
+host.  Lines above the limit are page furniture and are removed.  A document of
+which too little remains is rejected.  Only DataFrame functions are used.
 """
 
 from __future__ import annotations
@@ -10,8 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import read
-from .text_columns import let, lines, repeated_words, words
+from .common import parted, read, stored
+from .text_columns import BLANK_SIGNS, let, lines, repeated_words, words
+
+#: Fewer words than this make no document.
+LEAST_WORDS = 50
 
 
 def text_measures(text) -> F.Column:
@@ -26,43 +29,68 @@ def text_measures(text) -> F.Column:
         repeated_words(found).cast("long").alias("n_repeat_words")))
 
 
-def line_shares(docs: DataFrame, share: float, least: int) -> DataFrame:
-    """Per document, the share of its characters in lines its host repeats too often.
+def frequent_places(docs: DataFrame, share: float, least: int, most: int) -> DataFrame:
+    """``doc_id``, ``copy`` and the ``places`` of lines that the host repeats too often, for texts with any."""
+    def marked(line, place):
+        plain = F.regexp_replace(F.regexp_replace(F.lower(line), r"\d", "0"), r"\s+", " ")
+        return F.struct(place.alias("place"), F.when(F.btrim(line, F.lit(BLANK_SIGNS)) != "", F.xxhash64(F.btrim(plain))).alias("line"))
 
-    A line counts once per document, with case, digits and blanks evened out.
-    It is too frequent in more than ``least`` documents of a host that are
-    also more than ``share`` of the host's documents.
-    """
-    plain = lambda line: F.regexp_replace(F.regexp_replace(F.lower(line), r"\d", "0"), r"\s+", " ")
-    hashed = docs.select("doc_id", "source", F.transform(lines(F.col("text")), lambda x: F.struct(
-        F.xxhash64(F.btrim(plain(x))).alias("line"), F.char_length(x).alias("chars"))).alias("lines"))
-    hosts = docs.groupBy("source").agg(F.count("*").alias("docs"))
+    hashed = docs.select("doc_id", "copy", "source", F.filter(
+        F.transform(F.split("text", "\n"), marked), lambda x: x["line"].isNotNull()).alias("lines"))
+    hosts = docs.groupBy(F.col("source").alias("host")).agg(F.count("*").alias("docs"))
     frequent = (hashed.select("source", F.explode(F.array_distinct("lines.line")).alias("line"))
                 .groupBy("source", "line").agg(F.count("*").alias("n")).where(F.col("n") > least)
-                .join(hosts.withColumnRenamed("source", "host"), F.col("source").eqNullSafe(F.col("host")))
-                .where(F.col("n") > share * F.col("docs")).select(F.col("source").alias("host"), "line"))
-    each = hashed.select("doc_id", "source", F.inline("lines"))
-    found = each.join(frequent.withColumnRenamed("line", "same"),
-                      (F.col("line") == F.col("same")) & F.col("source").eqNullSafe(F.col("host")), "left")
-    return found.groupBy("doc_id").agg(
-        (F.sum(F.when(F.col("same").isNotNull(), F.col("chars")).otherwise(0)) / F.sum("chars")).alias("frequent_share"))
+                .join(hosts, F.col("source").eqNullSafe(F.col("host")))
+                .where((F.col("n") > share * F.col("docs")) | (F.col("n") > most))
+                .select("host", F.col("line").alias("same")))
+    return (hashed.select("doc_id", "copy", "source", F.inline("lines"))
+            .join(frequent, (F.col("line") == F.col("same")) & F.col("source").eqNullSafe(F.col("host")))
+            .groupBy("doc_id", "copy").agg(F.collect_set("place").alias("places")))
+
+
+def without_frequent_lines(docs: DataFrame, share: float = 0.01, least: int = 10, most: int = 1000) -> DataFrame:
+    """``doc_id``, ``source``, ``text`` and ``clean_text``, the text without its host's frequent lines.
+
+    A line counts once per document, with case, digits and blanks evened out.
+    It is too frequent in more than ``least`` documents of a host (``source``)
+    if these are also more than ``share`` of the host's documents or more than
+    ``most``.  All other lines stay as they are.  Documents without a host form
+    a host of their own; rows without an id keep all lines.
+    """
+    docs = docs.select("doc_id", "source", "text", F.xxhash64("source", "text").alias("copy"))
+    found = stored(frequent_places(docs, share, least, most), "frequent-lines")
+    touched, others = parted(docs, found)
+    rest = let(F.split("text", "\n"), lambda every: F.array_join(F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(every) - 1), F.col("places")), lambda i: F.get(every, i)), "\n"))
+    cleaned = touched.join(found, ["doc_id", "copy"], "left").withColumn(
+        "clean_text", F.when(F.col("places").isNull(), F.col("text")).otherwise(rest))
+    return (cleaned.select("doc_id", "source", "text", "clean_text")
+            .union(others.select("doc_id", "source", "text", F.col("text").alias("clean_text"))))
 
 
-def judge_lines(docs: DataFrame, share: float = 0.01, least: int = 10, depleted: float = 0.5) -> DataFrame:
-    """Measures and verdict for every row of ``docs``.
+def judge_lines(docs: DataFrame, share: float = 0.01, least: int = 10, most: int = 1000,
+                depleted: float = 0.5) -> DataFrame:
+    """Measures, verdict and cleaned text for every row of ``docs``.
 
     ``base_failed``: fewer than 50 words, or over half of the words in
-    repeated three-word windows.  ``kept`` is false then, and also if lines
-    too frequent on the document's host (``source``) hold more than
-    ``depleted`` of its text.  Null and blank texts fail.  Rows without a
-    host form a host of their own; rows that share an id are judged together.
+    repeated three-word windows.  ``kept`` is false then, and also if removing
+    frequent lines (see ``without_frequent_lines``) takes more than
+    ``depleted`` of the text's characters or leaves fewer than 50 words
+    (``n_left``).  Null and blank texts fail.  Rows that share an id are
+    judged each on their own.
     """
-    measured = docs.select("doc_id", text_measures(F.col("text")).alias("m")).select("doc_id", "m.*")
-    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return (measured.join(line_shares(docs, share, least), "doc_id", "left").withColumn("base_failed", failed)
-            .withColumn("kept", ~failed & (F.coalesce("frequent_share", F.lit(0.0)) <= depleted)))
+    cleaned = without_frequent_lines(docs, share, least, most)
+    failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    taken = 1 - F.char_length("clean_text") / F.char_length("text")
+    left = F.when(F.col("clean_text") == F.col("text"), F.col("n_words")).otherwise(F.size(words(F.col("clean_text"))))
+    return (cleaned.select("doc_id", "text", "clean_text", text_measures(F.col("text")).alias("m"))
+            .select("doc_id", "text", "clean_text", "m.*").withColumn("base_failed", failed)
+            .withColumns({"n_left": F.coalesce(left, F.lit(0)).cast("long"),
+                          "frequent_share": F.when(F.char_length("text") > 0, taken).otherwise(0.0)})
+            .withColumn("kept", ~F.col("base_failed") & (F.col("n_left") >= LEAST_WORDS) & (F.col("frequent_share") <= depleted))
+            .drop("text"))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality measures and verdict of every document."""
-    return judge_lines(read(spark, folder, "documents").select("doc_id", "source", "text"))
+    return judge_lines(read(spark, folder, "documents")).drop("clean_text")
