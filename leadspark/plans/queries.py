@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import activity, duplicates, history, quality, quota, reports, search
+from ..operators import activity, duplicates, history, quality, quota, reports, search, trends
 from ..sources import tables as src
 
 DEFAULT_TERM = "an"
@@ -252,3 +252,17 @@ def page_headers(spark, folder):
 def quota_offenders(spark, folder):
     requests = _t(spark, folder).requests
     return history.quota_offenders(requests, quota.request_quota(requests))
+
+
+def endpoint_traffic(spark, folder):
+    requests = _t(spark, folder).requests
+    return trends.endpoint_traffic(requests, quota.request_quota(requests))
+
+
+def pipeline_trend(spark, folder):
+    return trends.pipeline_trend(status_history(spark, folder))
+
+
+def response_times(spark, folder):
+    t = _t(spark, folder)
+    return trends.response_times(t.activity_logs, t.users)
