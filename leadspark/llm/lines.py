@@ -62,7 +62,8 @@ def without_frequent_lines(docs: DataFrame, share: float = 0.01, least: int = 10
     touched, others = parted(docs, found)
     rest = let(F.split("text", "\n"), lambda every: F.array_join(F.transform(
         F.array_except(F.sequence(F.lit(0), F.size(every) - 1), F.col("places")), lambda i: F.get(every, i)), "\n"))
-    cleaned = touched.join(found, ["doc_id", "copy"], "left").withColumn(
+    # A merge join holds neither side in memory and moves the same share of the texts at every size.
+    cleaned = touched.join(found.hint("merge"), ["doc_id", "copy"], "left").withColumn(
         "clean_text", F.when(F.col("places").isNull(), F.col("text")).otherwise(rest))
     return (cleaned.select("doc_id", "source", "text", "clean_text")
             .union(others.select("doc_id", "source", "text", F.col("text").alias("clean_text"))))
