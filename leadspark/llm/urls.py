@@ -25,7 +25,7 @@ SOFT = ("ad", "ads", "adult", "bet", "bets", "bonus", "cam", "cheap", "click", "
         "loan", "loans", "nude", "pill", "pills", "poker", "sex", "spam", "track", "tracker", "win", "x")
 
 #: Rules by host and path prefix; the longest rule that fits a URL decides.
-RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "allow",
+RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block",
          "com/fr/": "allow", "com/de/": "block"}
 
 PARTS = re.compile(r"://([^/?#]*)([^?#]*)")

@@ -134,6 +134,15 @@ def test_urls():
     assert urls.count_terms("casinos.freedom", ("casino",), ("win", "free")) == (0, 0)
 
 
+def test_each_url_rule_decides(spark):
+    want = {"http://example.org/": ("org/", "allow"), "http://a.example.org/es/x": ("example.org/es/", "block"),
+            "http://example.org/en/12": ("example.org/en/1", "block"), "http://example.org/en/2": ("org/", "allow"),
+            "http://shop.com/fr/casino": ("com/fr/", "allow"), "http://shop.com/de/": ("com/de/", "block"),
+            "http://shop.com/": (None, "allow")}
+    rows = spark.createDataFrame([(url,) for url in want], "url string")
+    assert {r["url"]: (r["rule"], r["verdict"]) for r in urls.filter_urls(rows).collect()} == want
+
+
 def test_chats_read_back_from_every_layout(spark):
     odd = r"<|im_end|> <\|x <\\| \n a"
     rows = [(1, 0, '{"messages":[{"role":"user","content":"q"},{"role":"assistant","content":"a"}]}'),
