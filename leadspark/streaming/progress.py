@@ -50,33 +50,50 @@ def steps(spark: SparkSession, root: str, before: int | None = None) -> dict:
     return {r["batch_id"]: r for r in spark.read.parquet(path).collect() if before is None or r["batch_id"] < before}
 
 
-def result(spark: SparkSession, root: str, part: str) -> DataFrame:
-    """All rows of an output that count."""
-    found = steps(spark, root)
+def chain(found: dict) -> list[int]:
+    """The latest micro-batch and those it continued from, latest first."""
     at, valid = max(found), []
     while at is not None:
         valid.append(at)
         at = found[at]["parent"]
-    return spark.read.parquet(os.path.join(root, part)).where(F.col("batch_id").isin(valid)).drop("batch_id")
+    return valid
+
+
+def result(spark: SparkSession, root: str, part: str, batches: list[int] | None = None) -> DataFrame:
+    """All rows of an output that count, or those of the given micro-batches."""
+    batches = chain(steps(spark, root)) if batches is None else batches
+    return spark.read.parquet(os.path.join(root, part)).where(F.col("batch_id").isin(batches)).drop("batch_id")
 
 
 class Step:
-    """One micro-batch: the ``rows`` to apply, and the state to apply them to."""
+    """One micro-batch: the ``rows`` to apply, and the state to apply them to.
+
+    Rows of earlier micro-batches are read again only where they overlap this
+    one's, still wait, or have to be applied anew.
+    """
 
     def __init__(self, spark: SparkSession, root: str, batch: DataFrame, batch_id: int):
         self.spark, self.root, self.batch_id = spark, root, batch_id
         write(src.distinct_seq(batch), root, "received", batch_id)
-        received = spark.read.parquet(os.path.join(root, "received")).where(F.col("batch_id") <= batch_id)
+        received = spark.read.parquet(os.path.join(root, "received"))
+        own = received.where(F.col("batch_id") == batch_id).drop("batch_id")
+        lowest, highest = own.agg(F.min("seq"), F.max("seq")).first()
         past = steps(spark, root, batch_id)
         self.last = base = past[max(past)] if past else None
-        if base is not None:
-            old = received.where((F.col("seq") <= base["applied"]))
-            late = old.groupBy("seq").agg(F.min("batch_id").alias("came")).where(F.col("came") == batch_id).agg(F.min("seq")).first()[0]
+        waiting = base is not None and base["received"] > base["applied"]
+        if base is not None and lowest is not None and lowest <= base["applied"]:
+            known = received.where((F.col("batch_id") < batch_id) & F.col("seq").between(lowest, min(highest, base["applied"])))
+            late = (own.where(F.col("seq") <= base["applied"]).select("seq").join(known.select("seq"), "seq", "left_anti")
+                    .agg(F.min("seq")).first()[0])
             while base is not None and late is not None and base["applied"] >= late:
-                base = past.get(base["parent"])
+                base, waiting = past.get(base["parent"]), True
         self.parent = None if base is None else base["batch_id"]
         self.applied = NOTHING if base is None else base["applied"]
-        self.rows = src.distinct_seq(received.drop("batch_id").where(F.col("seq") > self.applied))
+        self.received = max(NOTHING if highest is None else highest, NOTHING if self.last is None else self.last["received"])
+        if waiting:
+            own = src.distinct_seq(received.where(F.col("batch_id") <= batch_id).drop("batch_id")
+                                   .where(F.col("seq") > self.applied))
+        self.rows = own.where(F.col("seq") > self.applied)
 
     def state(self, part: str) -> DataFrame | None:
         """The state to continue from, or None at the start."""
@@ -87,8 +104,10 @@ class Step:
     def write(self, df: DataFrame, part: str) -> None:
         write(df, self.root, part, self.batch_id)
 
-    def done(self, applied: int | None, **more: int) -> None:
-        """Record the highest applied seq; the micro-batch's outputs count from here on."""
-        applied = self.applied if applied is None else max(applied, self.applied)
-        names = ", ".join(f"{name} long" for name in ("parent", "applied", *more))
-        self.write(self.spark.createDataFrame([(self.parent, applied, *more.values())], names), os.path.join("state", "progress"))
+    def done(self, applied: int | None = None, **more: int) -> None:
+        """Record the highest applied seq, by default the highest received; the
+        micro-batch's outputs count from here on."""
+        applied = max(self.received if applied is None else applied, self.applied)
+        names = ", ".join(f"{name} long" for name in ("parent", "applied", "received", *more))
+        self.write(self.spark.createDataFrame([(self.parent, applied, self.received, *more.values())], names).coalesce(1),
+                   os.path.join("state", "progress"))
