@@ -24,17 +24,22 @@ from ..operators import sessions as session_ops
 from ..sources import tables as src
 from .progress import NOTHING, Step, exists, is_folder, result, steps
 
+#: What a micro-batch reads of one log at most, unless a single file is larger.
+MICRO_BATCH_BYTES = 1 << 30
+
 
 def command_stream(spark: SparkSession, folder: str, name: str,
-                   files_per_trigger: int = 1) -> DataFrame:
+                   files_per_trigger: int | None = None) -> DataFrame:
     """Stream the files of one command log in order of arrival.
 
     The log is either a folder of part files, as Spark writes tables, or the
-    files ``<name>*.parquet`` of ``folder``.
+    files ``<name>*.parquet`` of ``folder``.  A micro-batch takes files of
+    ``MICRO_BATCH_BYTES`` together, or ``files_per_trigger`` files: each runs
+    dozens of Spark jobs, however small its files are.
     """
     path = src.table_path(folder, name)
-    stream = (spark.readStream.schema(spark.read.parquet(path).schema)
-              .option("maxFilesPerTrigger", files_per_trigger))
+    size = ("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else ("maxBytesPerTrigger", MICRO_BATCH_BYTES)
+    stream = spark.readStream.schema(spark.read.parquet(path).schema).option(*size)
     if is_folder(spark, path):
         return stream.parquet(path)
     return stream.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
@@ -51,7 +56,7 @@ def _run(stream: DataFrame, handler, root: str) -> None:
 
 
 def stream_intake(spark: SparkSession, folder: str, root: str,
-                  files_per_trigger: int = 1) -> DataFrame:
+                  files_per_trigger: int | None = None) -> DataFrame:
     """Create and assign leads as intake files arrive; returns the outcomes."""
     t = src.Tables(spark, folder)
     users = t.users
@@ -68,7 +73,7 @@ def stream_intake(spark: SparkSession, folder: str, root: str,
         step.write(r.extra["outbox"], "outbox")
         step.write(r.rejects, "rejects")
         step.write(r.tracker, os.path.join("state", "tracker"))
-        step.done(step.rows.agg(F.max("seq")).first()[0])
+        step.done()
 
     _run(command_stream(spark, folder, "lead_intake", files_per_trigger), handle, root)
     return result(spark, root, "outcomes")
@@ -91,7 +96,7 @@ def _versions(spark: SparkSession, root: str) -> int:
 
 
 def stream_changes(spark: SparkSession, folder: str, root: str,
-                   files_per_trigger: int = 1) -> DataFrame:
+                   files_per_trigger: int | None = None) -> DataFrame:
     """Apply patches and deletions in seq order, whichever log arrives first.
 
     A micro-batch applies the commands up to the lower progress of the two
@@ -173,7 +178,7 @@ def stream_changes(spark: SparkSession, folder: str, root: str,
 
 
 def stream_sessions(spark: SparkSession, folder: str, root: str,
-                    files_per_trigger: int = 1) -> DataFrame:
+                    files_per_trigger: int | None = None) -> DataFrame:
     """Maintain the session store from the login/logout stream."""
     t = src.Tables(spark, folder)
     users = t.users
@@ -199,7 +204,7 @@ _COLUMNS = [c.split()[0] for c in _WINDOWS.split(", ")]
 
 
 def stream_request_quota(spark: SparkSession, folder: str, root: str,
-                         files_per_trigger: int = 1,
+                         files_per_trigger: int | None = None,
                          api_limit: int = schemas.API_LIMIT,
                          auth_limit: int = schemas.AUTH_LIMIT) -> DataFrame:
     """Per-client quota decisions from the request stream, each counted once."""
@@ -236,7 +241,7 @@ def stream_request_quota(spark: SparkSession, folder: str, root: str,
         step.write(found.where("seq is not null").select(
             "seq", "client", F.col("limiter").isNull().alias("allowed"), "limiter"), "decisions")
         step.write(found.where("seq is null").select(*_COLUMNS), os.path.join("state", "windows"))
-        step.done(step.rows.agg(F.max("seq")).first()[0])
+        step.done()
 
     _run(command_stream(spark, folder, "requests", files_per_trigger).select(
         "seq", "client", F.unix_micros("ts").alias("_tsu"), quota_ops.path_class(F.col("path")).alias("_class")), handle, root)

@@ -49,7 +49,7 @@ def whole(spark, sf001):
 def test_stream_request_quota_equals_batch(spark, sf001, whole):
     folder = split_copy(sf001, "requests", same_time=True)
     root = tempfile.mkdtemp(prefix="stream-out-")
-    got = jobs.stream_request_quota(spark, folder, root)
+    got = jobs.stream_request_quota(spark, folder, root, files_per_trigger=1)
     want = quota.request_quota(whole.requests)
     assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())
     again = jobs.stream_request_quota(spark, folder, root)
@@ -59,7 +59,7 @@ def test_stream_request_quota_equals_batch(spark, sf001, whole):
 def test_stream_intake_equals_batch(spark, sf001, whole):
     folder = split_copy(sf001, "lead_intake", same_time=True)
     root = tempfile.mkdtemp(prefix="stream-out-")
-    got = jobs.stream_intake(spark, folder, root)
+    got = jobs.stream_intake(spark, folder, root, files_per_trigger=1)
     want = leads.create_leads(whole.lead_intake, whole.leads, whole.users, whole.tracker)
     assert sorted(got.collect()) == sorted(want.outcomes.select(*got.columns).collect())
     again = jobs.stream_intake(spark, folder, root)
@@ -69,7 +69,7 @@ def test_stream_intake_equals_batch(spark, sf001, whole):
 def test_stream_sessions_equals_batch(spark, sf001, whole):
     folder = split_copy(sf001, "session_events", same_time=True)
     root = tempfile.mkdtemp(prefix="stream-out-")
-    got = jobs.stream_sessions(spark, folder, root)
+    got = jobs.stream_sessions(spark, folder, root, files_per_trigger=1)
     want = sessions.apply_sessions(whole.session_events, whole.refresh_tokens,
                                    whole.users)["sessions"]
     assert sorted(got.collect()) == sorted(want.collect())
@@ -83,10 +83,10 @@ def test_stream_changes_loses_no_command(spark, sf001, whole, patch_files, delet
     late = [os.path.join(folder, f"lead_deletes_{k}.parquet") for k in range(1, delete_files)]
     for path in late:
         os.rename(path, path + ".later")
-    jobs.stream_changes(spark, folder, root)
+    jobs.stream_changes(spark, folder, root, files_per_trigger=1)
     for path in late:
         os.rename(path + ".later", path)
-    got = jobs.stream_changes(spark, folder, root)
+    got = jobs.stream_changes(spark, folder, root, files_per_trigger=1)
     first = leads.delete_leads(whole.lead_deletes, whole.leads, whole.users, whole.activity_logs,
                                whole.tracker).extra["deleted_at"]
     patched = leads.patch_leads(whole.lead_patches, whole.leads, whole.users, whole.tracker, deleted_at=first)
