@@ -97,3 +97,10 @@ def test_stream_changes_loses_no_command(spark, sf001, whole, patch_files, delet
     after = jobs.latest_version(spark, root, "leads").select("id", "status", "assigned_to")
     assert sorted(after.collect(), key=str) == sorted(
         deleted.leads.select("id", "status", "assigned_to").collect(), key=str)
+
+
+def test_small_files_share_a_micro_batch(spark, sf001):
+    folder = split_copy(sf001, "lead_intake", same_time=True)
+    root = tempfile.mkdtemp(prefix="stream-out-")
+    assert jobs.stream_intake(spark, folder, root).count() > 0
+    assert [d for d in os.listdir(os.path.join(root, "received")) if d.startswith("batch_id=")] == ["batch_id=0"]
