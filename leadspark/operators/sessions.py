@@ -21,12 +21,29 @@ from .reports import as_of_literal
 SESSION_COLS = ["token", "user_id", "created_at", "expires_at"]
 
 
-def apply_sessions(events: DataFrame, sessions: DataFrame, users: DataFrame) -> dict:
+def judge_events(events: DataFrame, users: DataFrame) -> dict:
+    """Outcomes, audit events and rejects of logins and logouts, and the ``accepted`` ones."""
     e = with_actor(events, users).withColumn(
         "outcome", F.coalesce(actor_outcome(None), F.lit("ok")))
     ok = e.where(F.col("outcome") == F.lit("ok"))
-    logins = ok.where(F.col("kind") == F.lit("login"))
-    logouts = ok.where(F.col("kind") == F.lit("logout"))
+    login_ev = ok.where(F.col("kind") == F.lit("login")).select(*event(
+        "session_events", schemas.USER_LOGIN, F.lit(None), F.col("actor_id"),
+        F.to_json(F.struct(F.col("_aemail").alias("email")))))
+    logout_ev = ok.where(F.col("kind") == F.lit("logout")).select(*event(
+        "session_events", schemas.USER_LOGOUT, F.lit(None), F.col("actor_id"), F.lit("{}")))
+    return {
+        "accepted": ok.select("seq", "ts", "actor_id", "kind", "token"),
+        "events": login_ev.unionByName(logout_ev),
+        "outcomes": e.select("seq", "outcome"),
+        "rejects": e.where(F.col("outcome") != F.lit("ok")).select(
+            *events.columns, F.col("outcome").alias("reason")),
+    }
+
+
+def remaining_sessions(sessions: DataFrame, accepted: DataFrame) -> DataFrame:
+    """The session store after accepted logins and logouts."""
+    logins = accepted.where(F.col("kind") == F.lit("login"))
+    logouts = accepted.where(F.col("kind") == F.lit("logout"))
     stored = sessions.select("token", "user_id", "created_at", "expires_at",
                              F.lit(None).cast("long").alias("_from"),
                              F.col("id").alias("_sid"))
@@ -45,23 +62,16 @@ def apply_sessions(events: DataFrame, sessions: DataFrame, users: DataFrame) ->
             .agg(F.max("seq").alias("_wseq")))
     alls = (alls.join(wipe, F.col("user_id") == F.col("_wuser"), "left")
             .where(F.col("_wseq").isNull() | (F.col("_from").isNotNull()
-                                              & (F.col("_from") > F.col("_wseq"))))
-            .drop("_wuser", "_wseq"))
-    login_ev = logins.select(*event("session_events", schemas.USER_LOGIN, F.lit(None),
-                                    F.col("actor_id"),
-                                    F.to_json(F.struct(F.col("_aemail").alias("email")))))
-    logout_ev = logouts.select(*event("session_events", schemas.USER_LOGOUT, F.lit(None),
-                                      F.col("actor_id"), F.lit("{}")))
-    return {
-        "sessions": alls.select(*SESSION_COLS),
-        "refresh_tokens": alls.select(
-            F.coalesce("_sid", ids.uuid_like("session_events", F.col("_from"), "session"))
-            .alias("id"), "user_id", "token", "expires_at", "created_at"),
-        "events": login_ev.unionByName(logout_ev),
-        "outcomes": e.select("seq", "outcome"),
-        "rejects": e.where(F.col("outcome") != F.lit("ok")).select(
-            *events.columns, F.col("outcome").alias("reason")),
-    }
+                                              & (F.col("_from") > F.col("_wseq")))))
+    return alls.select(
+        F.coalesce("_sid", ids.uuid_like("session_events", F.col("_from"), "session"))
+        .alias("id"), "user_id", "token", "expires_at", "created_at")
+
+
+def apply_sessions(events: DataFrame, sessions: DataFrame, users: DataFrame) -> dict:
+    r = judge_events(events, users)
+    tokens = remaining_sessions(sessions, r["accepted"])
+    return r | {"sessions": tokens.select(*SESSION_COLS), "refresh_tokens": tokens}
 
 
 def valid_sessions(sessions: DataFrame, users: DataFrame, presented: DataFrame,

@@ -22,7 +22,7 @@ from ..operators import leads as lead_ops
 from ..operators import quota as quota_ops
 from ..operators import sessions as session_ops
 from ..sources import tables as src
-from .progress import NOTHING, Step, exists, is_folder, result, steps
+from .progress import NOTHING, Step, chain, exists, is_folder, result, steps
 
 #: What a micro-batch reads of one log at most, unless a single file is larger.
 MICRO_BATCH_BYTES = 1 << 30
@@ -179,22 +179,32 @@ def stream_changes(spark: SparkSession, folder: str, root: str,
 
 def stream_sessions(spark: SparkSession, folder: str, root: str,
                     files_per_trigger: int | None = None) -> DataFrame:
-    """Maintain the session store from the login/logout stream."""
+    """Maintain the session store from the login/logout stream.
+
+    A micro-batch stores its accepted logins and logouts.  When the input ends,
+    those since the last session store are applied to it in one go and the next
+    store is written, so its size does not weigh on every micro-batch.
+    """
     t = src.Tables(spark, folder)
     users = t.users
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         step = Step(spark, root, batch, batch_id)
-        state = step.state("sessions")
-        r = session_ops.apply_sessions(step.rows, t.refresh_tokens if state is None else state, users)
+        r = session_ops.judge_events(step.rows, users)
         step.write(r["events"], "events")
         step.write(r["rejects"], "rejects")
-        step.write(r["refresh_tokens"], os.path.join("state", "sessions"))
-        step.done(step.rows.agg(F.max("seq")).first()[0])
+        step.write(r["accepted"], os.path.join("state", "accepted"))
+        step.done()
 
     _run(command_stream(spark, folder, "session_events", files_per_trigger), handle, root)
-    last = max(steps(spark, root))
-    return spark.read.parquet(os.path.join(root, "state", "sessions", f"batch_id={last}")).select(*session_ops.SESSION_COLS)
+    store = lambda batch_id: os.path.join(root, "state", "sessions", f"batch_id={batch_id}")
+    batches = chain(steps(spark, root))
+    stored = next((k for k, b in enumerate(batches) if exists(spark, os.path.join(store(b), "_SUCCESS"))), len(batches))
+    if stored:
+        before = spark.read.parquet(store(batches[stored])) if stored < len(batches) else t.refresh_tokens
+        accepted = result(spark, root, os.path.join("state", "accepted"), batches[:stored])
+        session_ops.remaining_sessions(before, accepted).write.mode("overwrite").parquet(store(batches[0]))
+    return spark.read.parquet(store(batches[0])).select(*session_ops.SESSION_COLS)
 
 
 # ------------------------------------------------------------------ quotas

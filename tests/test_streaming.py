@@ -13,6 +13,7 @@ import pytest
 from leadspark.operators import leads, quota, sessions
 from leadspark.sources import tables as src
 from leadspark.streaming import jobs
+from leadspark.streaming.progress import result
 
 STORED = ["users", "leads", "activity_logs", "agent_assignment_tracker", "refresh_tokens"]
 
@@ -104,3 +105,21 @@ def test_small_files_share_a_micro_batch(spark, sf001):
     root = tempfile.mkdtemp(prefix="stream-out-")
     assert jobs.stream_intake(spark, folder, root).count() > 0
     assert [d for d in os.listdir(os.path.join(root, "received")) if d.startswith("batch_id=")] == ["batch_id=0"]
+
+
+def test_stream_sessions_goes_on_from_its_store(spark, sf001, whole):
+    """Later files, the last of which comes before the one with lower seqs."""
+    folder = split_copy(sf001, "session_events", 4, same_time=True)
+    root = tempfile.mkdtemp(prefix="stream-out-")
+    files = [os.path.join(folder, f"session_events_{k}.parquet") for k in (1, 3, 2)]
+    for path in files:
+        os.rename(path, path + ".later")
+    jobs.stream_sessions(spark, folder, root)
+    for path in files:
+        os.rename(path + ".later", path)
+        got = jobs.stream_sessions(spark, folder, root)
+    want = sessions.apply_sessions(whole.session_events, whole.refresh_tokens, whole.users)
+    assert sorted(got.collect()) == sorted(want["sessions"].collect())
+    for part in ("events", "rejects"):
+        found = result(spark, root, part)
+        assert sorted(found.collect(), key=str) == sorted(want[part].select(*found.columns).collect(), key=str)
