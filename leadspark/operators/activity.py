@@ -2,7 +2,8 @@
 
 ``activity_logs`` is the largest table.  Enrichment joins the staff table by
 broadcast (size-checked) and the leads table by a shuffled equi-join on the
-lead id, which AQE splits when one lead is hot.  Timelines keep the latest
+lead id, which AQE splits when one lead is hot and which deals out the events
+without a lead.  Timelines keep the latest
 events per lead with a ranked window that Spark plans as a
 ``WindowGroupLimit``, so each task drops all but the top rows of each lead
 before the shuffle.
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions import details as det
 from ..functions import display
+from .joins import join_named
 from .search import check_page, take_page
 
 ACTIVITY_COLS = ["id", "lead_id", "user_id", "action", "details", "created_at"]
@@ -25,8 +27,7 @@ def enrich_activity(logs: DataFrame, users: DataFrame, leads: DataFrame) -> Data
                                  F.col("name").alias("user_name"),
                                  F.col("role").alias("user_role")))
     ld = leads.select(F.col("id").alias("_lid"), F.col("name").alias("lead_name"))
-    return (logs.join(u, F.col("user_id") == F.col("_uid"), "left")
-            .join(ld, F.col("lead_id") == F.col("_lid"), "left")
+    return (join_named(join_named(logs, u, "user_id", "_uid", "id"), ld, "lead_id", "_lid", "id")
             .select(*ACTIVITY_COLS, "user_name", "user_role", "lead_name"))
 
 
