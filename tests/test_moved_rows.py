@@ -1,11 +1,14 @@
 """Jobs move and write no more rows than they need."""
 
 import datetime as dt
+import os
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from leadspark.operators import activity
+from leadspark.plans import batch
 
 AT = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
 
@@ -33,3 +36,10 @@ def test_events_without_a_lead_are_dealt_out(spark, plain_joins):
     assert sum(sizes) == 400 and max(sizes) < 200
     named = {r["id"]: (r["user_name"], r["lead_name"]) for r in got.collect() if r["user_name"] or r["lead_name"]}
     assert named == {"e0": ("Ann", "Lee"), "e1": ("Ann", None)}
+
+
+def test_command_batch_writes_leads_once(spark, sf0001):
+    out = tempfile.mkdtemp(prefix="batch-")
+    batch.apply_command_batch(spark, sf0001, out)
+    assert not [name for name in os.listdir(os.path.join(out, "_phases")) if "leads" in name or "events" in name
+                and name != "session_events.parquet"]
