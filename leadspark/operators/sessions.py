@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions import ids
-from .leads import actor_outcome, event, with_actor
+from .leads import actor_outcome, event, materialize, with_actor
 from .reports import as_of_literal
 
 SESSION_COLS = ["token", "user_id", "created_at", "expires_at"]
@@ -23,8 +23,8 @@ SESSION_COLS = ["token", "user_id", "created_at", "expires_at"]
 
 def judge_events(events: DataFrame, users: DataFrame) -> dict:
     """Outcomes, audit events and rejects of logins and logouts, and the ``accepted`` ones."""
-    e = with_actor(events, users).withColumn(
-        "outcome", F.coalesce(actor_outcome(None), F.lit("ok")))
+    e = materialize(with_actor(events, users).select(
+        *events.columns, "_aemail", F.coalesce(actor_outcome(None), F.lit("ok")).alias("outcome")))
     ok = e.where(F.col("outcome") == F.lit("ok"))
     login_ev = ok.where(F.col("kind") == F.lit("login")).select(*event(
         "session_events", schemas.USER_LOGIN, F.lit(None), F.col("actor_id"),
