@@ -30,6 +30,11 @@ def ingest_snapshot(spark: SparkSession, input_folder: str,
         rules = (findings.groupBy("row_key")
                  .agg(F.array_sort(F.collect_set(F.concat_ws(":", "rule", "column_name")))
                       .alias("rules")))
+        # Read back, the findings have a known size: while they are few, Spark
+        # joins them to the table without moving its rows.
+        rules_path = os.path.join(output_folder, "findings", f"{name}.parquet")
+        rules.write.mode("overwrite").parquet(rules_path)
+        rules = spark.read.parquet(rules_path)
         tagged = df.join(rules, df[key].cast("string").eqNullSafe(rules["row_key"]), "left")
         clean = tagged.where(F.col("rules").isNull()).select(*df.columns)
         bad = tagged.where(F.col("rules").isNotNull()).drop("row_key")

@@ -7,8 +7,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from leadspark.operators import activity
-from leadspark.plans import batch
+from leadspark.operators import activity, quality
+from leadspark.plans import batch, ingest
 
 AT = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
 
@@ -43,3 +43,16 @@ def test_command_batch_writes_leads_once(spark, sf0001):
     batch.apply_command_batch(spark, sf0001, out)
     assert not [name for name in os.listdir(os.path.join(out, "_phases")) if "leads" in name or "events" in name
                 and name != "session_events.parquet"]
+
+
+def test_repeated_keys_are_found_without_a_join(spark, plain_joins):
+    rows = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), (None, 4), (None, 5)], "agent_id string, lead_count int")
+    found = quality._repeats("agent_assignment_tracker", rows, "agent_id", "duplicate_key")
+    assert [r["row_key"] for r in found.collect()] == ["a", "a"]
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_ingest_keeps_its_findings(spark, sf0001):
+    out = tempfile.mkdtemp(prefix="ingest-")
+    ingest.ingest_snapshot(spark, sf0001, out)
+    assert len(os.listdir(os.path.join(out, "findings"))) == 5
