@@ -108,6 +108,7 @@ class Step:
         """Record the highest applied seq, by default the highest received; the
         micro-batch's outputs count from here on."""
         applied = max(self.received if applied is None else applied, self.applied)
-        names = ", ".join(f"{name} long" for name in ("parent", "applied", "received", *more))
-        self.write(self.spark.createDataFrame([(self.parent, applied, self.received, *more.values())], names).coalesce(1),
+        row = {"parent": self.parent, "applied": applied, "received": self.received, **more}
+        # From a Python list, the row would cost a Python worker for each core.
+        self.write(self.spark.range(0, 1, 1, 1).select(*[F.lit(value).cast("long").alias(name) for name, value in row.items()]),
                    os.path.join("state", "progress"))

@@ -7,7 +7,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from leadspark.operators import activity, quality
+from leadspark import schemas
+from leadspark.operators import activity, leads, quality, scans
 from leadspark.plans import batch, ingest
 
 AT = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
@@ -56,3 +57,32 @@ def test_ingest_keeps_its_findings(spark, sf0001):
     out = tempfile.mkdtemp(prefix="ingest-")
     ingest.ingest_snapshot(spark, sf0001, out)
     assert len(os.listdir(os.path.join(out, "findings"))) == 5
+
+
+def test_lead_requests_are_judged_once(spark):
+    """However many outputs are read; two of the made-up requests are rejected."""
+    users = spark.createDataFrame([(id, id, f"{id}@x.example", role, True, AT, AT) for id, role in (("m1", "manager"), ("a1", "agent"))],
+                                  schemas.USERS)
+    judged = spark.sparkContext.accumulator(0)
+
+    def read(notes):
+        judged.add(1)
+        return notes
+
+    requests = [(k, AT, "m1" if k else "nobody", "" if k == 1 else f"Lead {k}", None, None, None, None, "x", None) for k in range(40)]
+    intake = spark.createDataFrame(requests, schemas.LEAD_INTAKE).withColumn("notes", F.udf(read, "string")("notes"))
+    r = leads.create_leads(intake, spark.createDataFrame([], schemas.LEADS), users, spark.createDataFrame([], schemas.TRACKER))
+    sizes = [df.count() for df in (r.leads, r.events, r.tracker, r.extra["outbox"])]
+    assert sizes == [38, 76, 1, 38]
+    assert [(x["seq"], x["outcome"]) for x in r.rejects.orderBy("seq").collect()] == [(0, "unknown_user"), (1, "invalid")]
+    assert sorted(tuple(x) for x in r.outcomes.collect()) == [
+        (0, "unknown_user", None, None, None, None), (1, "invalid", None, None, None, None),
+        *((k, "created", f"Lead {k}", None, "new", "a1") for k in range(2, 40))]
+    assert judged.value == 40
+
+
+def test_rows_are_numbered_by_several_tasks(spark, plain_joins):
+    got = scans.dense_positions(spark.range(100_000).select((F.col("id") * 7).alias("seq")), "seq", "n")
+    assert got.where("n * 7 = seq").count() == 100_000
+    numbered = got.groupBy(F.spark_partition_id()).agg(F.count("n").alias("rows"), F.max("n")).collect()
+    assert max(r["rows"] for r in numbered) < 60_000
